@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countypulse.functions.columns import ratio4
+from countypulse.operators.ordering import chunk, dense_index
+from countypulse.operators.rows import side_by_side
 from countypulse.sources.tables import Tables
 
 
@@ -71,3 +74,407 @@ WHERE l.grain = 'week' AND r.grain = 'week' AND c.county_id IS NOT NULL
 GROUP BY 1, 2, 3, 4
 ORDER BY 1, 2, 3, 4
 """
+
+
+def county_totals(
+    residents: DataFrame, links: DataFrame, community: DataFrame, county_id: int | None = None
+) -> DataFrame:
+    """Away-from-home yearly links per county and visited community name, over all years.
+
+    Link rows count as stored (repeats included); links to communities missing
+    from the catalog are left out.
+    """
+    res = resident_counties(residents, community, "year").select("resident_id", "home_id", "county_id")
+    if county_id is not None:
+        res = res.filter(F.col("county_id") == county_id)
+    names = community.select("community_id", "name")
+    return (
+        _grain(links, "year").select("resident_id", "community_id")
+        .join(res, "resident_id")
+        .filter(F.col("community_id") != F.col("home_id"))
+        .join(names, "community_id")
+        .groupBy("county_id", "name")
+        .agg(F.count(F.lit(1)).alias("links"))
+    )
+
+
+def county_activity_totals(spark: SparkSession, data_dir: str, county_id: int | None = None) -> DataFrame:
+    """Yearly away-from-home links per county and community name (all counties by default)."""
+    t = Tables(spark, data_dir)
+    return county_totals(t.residents, t.links, t.community, county_id)
+
+
+COUNTY_ACTIVITY_TOTALS_SQL = """
+SELECT c.county_id::BIGINT AS county_id, v.name AS name, count(*)::BIGINT AS links
+FROM links l
+JOIN residents r ON l.resident_id = r.resident_id
+JOIN community c ON c.community_id = r.home_id
+JOIN community v ON v.community_id = l.community_id
+WHERE l.grain = 'year' AND r.grain = 'year' AND c.county_id IS NOT NULL
+  AND l.community_id <> r.home_id
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+
+def county_resident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly residents per county table row, 0 for counties nobody lives in."""
+    t = Tables(spark, data_dir)
+    per_county = (
+        resident_counties(t.residents, t.community, "year")
+        .groupBy("county_id")
+        .agg(F.count(F.lit(1)).alias("residents"))
+    )
+    return (
+        t.county.select("county_id", "county_name", "state")
+        .join(per_county, "county_id", "left")
+        .select("county_id", "county_name", "state",
+                F.coalesce("residents", F.lit(0)).cast("long").alias("residents"))
+    )
+
+
+COUNTY_RESIDENT_COUNTS_SQL = """
+SELECT k.county_id::BIGINT AS county_id, k.county_name AS county_name, k.state AS state,
+       coalesce(n.residents, 0)::BIGINT AS residents
+FROM county k
+LEFT JOIN (
+  SELECT c.county_id, count(*) AS residents
+  FROM residents r JOIN community c ON c.community_id = r.home_id
+  WHERE r.grain = 'year' AND c.county_id IS NOT NULL
+  GROUP BY 1
+) n ON n.county_id = k.county_id
+ORDER BY 1
+"""
+
+
+def link_counts_by_name(links: DataFrame, community: DataFrame, grain: str = "week") -> DataFrame:
+    """Link rows of one grain per community name, home links and repeats included."""
+    per_id = (
+        _grain(links, grain).groupBy("community_id").agg(F.count(F.lit(1)).alias("links"))
+    )
+    return (
+        per_id.join(community.select("community_id", "name"), "community_id")
+        .groupBy("name")
+        .agg(F.sum("links").cast("long").alias("links"))
+    )
+
+
+def community_link_counts(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+    """Number of stored links per community name."""
+    t = Tables(spark, data_dir)
+    return link_counts_by_name(t.links, t.community, grain)
+
+
+COMMUNITY_LINK_COUNTS_SQL = """
+SELECT c.name AS name, count(*)::BIGINT AS links
+FROM links l JOIN community c ON c.community_id = l.community_id
+WHERE l.grain = 'week'
+GROUP BY 1
+ORDER BY 1
+"""
+
+
+def communities_above_threshold(
+    spark: SparkSession, data_dir: str, threshold: int = 5, grain: str = "week"
+) -> DataFrame:
+    """How many community names have more than ``threshold`` links, and how many have any."""
+    t = Tables(spark, data_dir)
+    counts = link_counts_by_name(t.links, t.community, grain)
+    return counts.agg(
+        F.count_if(F.col("links") > threshold).cast("long").alias("above"),
+        F.count(F.lit(1)).cast("long").alias("total"),
+    )
+
+
+COMMUNITIES_ABOVE_THRESHOLD_SQL = """
+SELECT count(*) FILTER (WHERE links > 5)::BIGINT AS above, count(*)::BIGINT AS total
+FROM (
+  SELECT c.name, count(*) AS links
+  FROM links l JOIN community c ON c.community_id = l.community_id
+  WHERE l.grain = 'week'
+  GROUP BY 1
+)
+"""
+
+LINK_COLUMNS = ["resident_id", "community_id", "grain", "year", "period"]
+
+
+def duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link rows stored more than once, with their number of copies."""
+    t = Tables(spark, data_dir)
+    return (
+        t.links.groupBy(*LINK_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
+
+
+DUPLICATE_LINKS_SQL = """
+SELECT resident_id, community_id, grain, year, period, count(*)::BIGINT AS copies
+FROM links GROUP BY ALL HAVING count(*) > 1
+ORDER BY 1, 2, 3, 4, 5
+"""
+
+
+def dedupe_links(links: DataFrame) -> DataFrame:
+    """Each stored link once; orphan links are kept. Idempotent."""
+    return links.select(*LINK_COLUMNS).distinct()
+
+
+def link_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link table with each stored link once."""
+    return dedupe_links(Tables(spark, data_dir).links)
+
+
+def write_deduped_links(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the deduplicated link table as a new table, partitioned by grain and year."""
+    link_dedupe(spark, data_dir).write.mode("overwrite").partitionBy("grain", "year").parquet(out_path)
+
+
+LINK_DEDUPE_SQL = """
+SELECT DISTINCT resident_id, community_id, grain, year, period FROM links
+ORDER BY 1, 2, 3, 4, 5
+"""
+
+
+def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents, links, communities and links per resident of the yearly panel, as one row."""
+    t = Tables(spark, data_dir)
+    users = _grain(t.residents, "year").agg(F.count(F.lit(1)).alias("users"))
+    links = _grain(t.links, "year").agg(F.count(F.lit(1)).alias("links"))
+    comms = t.community.agg(F.count(F.lit(1)).alias("communities"))
+    return side_by_side(users, links, comms).select(
+        "users", "links", "communities", ratio4("links", "users").alias("ratio")
+    )
+
+
+YEARLY_SUMMARY_SQL = """
+WITH u AS (SELECT count(*) AS users FROM residents WHERE grain = 'year'),
+     l AS (SELECT count(*) AS links FROM links WHERE grain = 'year'),
+     c AS (SELECT count(*) AS communities FROM community)
+SELECT users::BIGINT AS users, links::BIGINT AS links, communities::BIGINT AS communities,
+       round(links::DECIMAL(38,10) / nullif(users, 0), 4)::DOUBLE AS ratio
+FROM u, l, c
+"""
+
+
+def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing the weekly panel and how links spread over linked residents."""
+    t = Tables(spark, data_dir)
+    res = _grain(t.residents, "week")
+    lk = _grain(t.links, "week")
+    head = res.agg(
+        F.count(F.lit(1)).alias("residents"), F.countDistinct("author_id").alias("authors")
+    )
+    nlinks = lk.agg(F.count(F.lit(1)).alias("links"))
+    comms = t.community.agg(F.count(F.lit(1)).alias("communities"))
+    per_res = (
+        lk.groupBy("resident_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(res.select("resident_id"), "resident_id")
+        .agg(F.max("n").alias("max_links"), F.avg("n").alias("mean_links"))
+    )
+    return side_by_side(head, nlinks, comms, per_res).select(
+        "residents", "authors", "links", "communities",
+        ratio4("links", "residents").alias("ratio"),
+        F.col("max_links").cast("long").alias("max_links"),
+        F.col("mean_links").cast("double").alias("mean_links"),
+    )
+
+
+PANEL_SUMMARY_SQL = """
+WITH r AS (SELECT * FROM residents WHERE grain = 'week'),
+     l AS (SELECT * FROM links WHERE grain = 'week'),
+     per AS (SELECT l.resident_id, count(*) AS n FROM l
+             WHERE l.resident_id IN (SELECT resident_id FROM r) GROUP BY 1)
+SELECT (SELECT count(*) FROM r)::BIGINT AS residents,
+       (SELECT count(DISTINCT author_id) FROM r)::BIGINT AS authors,
+       (SELECT count(*) FROM l)::BIGINT AS links,
+       (SELECT count(*) FROM community)::BIGINT AS communities,
+       round((SELECT count(*) FROM l)::DECIMAL(38,10) / nullif((SELECT count(*) FROM r), 0), 4)::DOUBLE AS ratio,
+       (SELECT max(n) FROM per)::BIGINT AS max_links,
+       (SELECT avg(n) FROM per)::DOUBLE AS mean_links
+"""
+
+
+def growth_summary(
+    spark: SparkSession, data_dir: str, cutoff_year: int = 2020, cutoff_week: int = 27
+) -> DataFrame:
+    """Growth of the weekly panel since the snapshot taken before a cutoff week."""
+    t = Tables(spark, data_dir)
+    before = (F.col("year") < cutoff_year) | (
+        (F.col("year") == cutoff_year) & (F.col("period") < cutoff_week)
+    )
+    res = _grain(t.residents, "week").select(
+        F.lit(1).alias("n"), before.cast("int").alias("b")
+    )
+    lk = _grain(t.links, "week").select("community_id", before.alias("b"))
+    rc = res.agg(F.count(F.lit(1)).alias("r_cur"), F.sum("b").alias("r_base"))
+    lc = lk.agg(
+        F.count(F.lit(1)).alias("l_cur"),
+        F.count_if("b").alias("l_base"),
+        F.countDistinct("community_id").alias("c_cur"),
+        F.countDistinct(F.when(F.col("b"), F.col("community_id"))).alias("c_base"),
+    )
+
+    def dec_ratio(a, b):
+        return F.round(F.try_divide(F.col(a).cast("decimal(38,10)"), F.col(b)), 4)
+
+    return (
+        side_by_side(rc, lc)
+        .select(
+            (F.col("l_cur") - F.col("l_base")).cast("long").alias("new_links"),
+            (F.col("c_cur") - F.col("c_base")).cast("long").alias("new_communities"),
+            dec_ratio("l_cur", "r_cur").alias("cur"),
+            dec_ratio("l_base", "r_base").alias("base"),
+        )
+        .select(
+            "new_links", "new_communities",
+            F.col("cur").cast("double").alias("current_ratio"),
+            F.col("base").cast("double").alias("baseline_ratio"),
+            (F.col("cur") - F.col("base")).cast("double").alias("ratio_change"),
+        )
+    )
+
+
+GROWTH_SUMMARY_SQL = """
+WITH r AS (SELECT *, (year < 2020 OR (year = 2020 AND period < 27)) AS b FROM residents WHERE grain = 'week'),
+     l AS (SELECT *, (year < 2020 OR (year = 2020 AND period < 27)) AS b FROM links WHERE grain = 'week'),
+     s AS (
+       SELECT (SELECT count(*) FROM r) AS r_cur, (SELECT count(*) FROM r WHERE b) AS r_base,
+              (SELECT count(*) FROM l) AS l_cur, (SELECT count(*) FROM l WHERE b) AS l_base,
+              (SELECT count(DISTINCT community_id) FROM l) AS c_cur,
+              (SELECT count(DISTINCT community_id) FROM l WHERE b) AS c_base),
+     q AS (
+       SELECT *, round(l_cur::DECIMAL(38,10) / nullif(r_cur, 0), 4) AS cur,
+                 round(l_base::DECIMAL(38,10) / nullif(r_base, 0), 4) AS base FROM s)
+SELECT (l_cur - l_base)::BIGINT AS new_links, (c_cur - c_base)::BIGINT AS new_communities,
+       cur::DOUBLE AS current_ratio, base::DOUBLE AS baseline_ratio, (cur - base)::DOUBLE AS ratio_change
+FROM q
+"""
+
+
+def residents_per_week(spark: SparkSession, data_dir: str, year: int = 2020, weeks: int = 9) -> DataFrame:
+    """One wide row: weekly resident rows in each of weeks 1..``weeks`` of a year."""
+    res = _grain(Tables(spark, data_dir).residents, "week").filter(F.col("year") == year)
+    return res.agg(
+        *[F.count_if(F.col("period") == w).cast("long").alias(f"week_{w}") for w in range(1, weeks + 1)]
+    )
+
+
+RESIDENTS_PER_WEEK_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE period = {w})::BIGINT AS week_{w}" for w in range(1, 10)
+) + " FROM residents WHERE grain = 'week' AND year = 2020"
+
+
+def linked_community_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every community some stored link points to, with its catalog name (null if unknown)."""
+    t = Tables(spark, data_dir)
+    ids = t.links.select("community_id").distinct()
+    return ids.join(t.community.select("community_id", "name"), "community_id", "left")
+
+
+LINKED_COMMUNITY_LIST_SQL = """
+SELECT i.community_id AS community_id, c.name AS name
+FROM (SELECT DISTINCT community_id FROM links) i
+LEFT JOIN community c ON c.community_id = i.community_id
+ORDER BY 1
+"""
+
+
+def co_activity(
+    residents: DataFrame, links: DataFrame, community: DataFrame, county_id: int
+) -> DataFrame:
+    """Away-from-home communities of one county's yearly residents, weighted by link totals.
+
+    A resident's weight is its total number of yearly link rows; each of its
+    links to a community other than its home adds that weight to the
+    community's name. One aggregation per resident replaces the quadratic
+    self-join of links by resident.
+    """
+    res = (
+        resident_counties(residents, community, "year")
+        .filter(F.col("county_id") == county_id)
+        .select("resident_id", "home_id")
+    )
+    lk = _grain(links, "year").select("resident_id", "community_id").join(res, "resident_id")
+    totals = lk.groupBy("resident_id").agg(F.count(F.lit(1)).alias("total"))
+    return (
+        lk.filter(F.col("community_id") != F.col("home_id"))
+        .join(totals, "resident_id")
+        .join(community.select("community_id", "name"), "community_id")
+        .groupBy("name")
+        .agg(F.sum("total").cast("long").alias("weight"))
+        .filter(F.col("weight") != 0)
+    )
+
+
+def busiest_county(residents: DataFrame, community: DataFrame) -> DataFrame:
+    """The county with the most yearly residents (lowest id on ties), as a one-row frame."""
+    return (
+        resident_counties(residents, community, "year")
+        .groupBy("county_id").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), "county_id").limit(1).select("county_id")
+    )
+
+
+def co_activity_weights(spark: SparkSession, data_dir: str, county_id: int | None = None) -> DataFrame:
+    """Co-activity weights for one county; by default the county with most yearly residents."""
+    t = Tables(spark, data_dir)
+    if county_id is None:
+        row = busiest_county(t.residents, t.community).first()
+        if row is None:
+            return spark.createDataFrame([], "name string, weight bigint")
+        county_id = row["county_id"]
+    return co_activity(t.residents, t.links, t.community, county_id)
+
+
+CO_ACTIVITY_WEIGHTS_SQL = """
+WITH yr AS (SELECT r.resident_id, r.home_id, c.county_id FROM residents r
+            JOIN community c ON c.community_id = r.home_id
+            WHERE r.grain = 'year' AND c.county_id IS NOT NULL),
+     pick AS (SELECT county_id FROM yr GROUP BY 1 ORDER BY count(*) DESC, county_id LIMIT 1),
+     res AS (SELECT * FROM yr WHERE county_id = (SELECT county_id FROM pick)),
+     lk AS (SELECT l.resident_id, l.community_id, res.home_id FROM links l
+            JOIN res ON res.resident_id = l.resident_id WHERE l.grain = 'year'),
+     tot AS (SELECT resident_id, count(*) AS total FROM lk GROUP BY 1)
+SELECT c.name AS name, sum(tot.total)::BIGINT AS weight
+FROM lk JOIN tot USING (resident_id) JOIN community c ON c.community_id = lk.community_id
+WHERE lk.community_id <> lk.home_id
+GROUP BY 1 HAVING sum(tot.total) <> 0
+ORDER BY 1
+"""
+
+
+def community_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free index 0..N-1 over every linked community, in id order, with its name."""
+    t = Tables(spark, data_dir)
+    ids = t.links.select("community_id").distinct()
+    indexed = dense_index(ids, ["community_id"])
+    return indexed.join(t.community.select("community_id", "name"), "community_id", "left").select(
+        "community_id", "idx", "name"
+    )
+
+
+COMMUNITY_INDEX_SQL = """
+SELECT i.community_id AS community_id, (row_number() OVER (ORDER BY i.community_id) - 1)::BIGINT AS idx,
+       c.name AS name
+FROM (SELECT DISTINCT community_id FROM links) i
+LEFT JOIN community c ON c.community_id = i.community_id
+ORDER BY 2
+"""
+
+
+def resident_chunking(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+    """Consecutive chunks of ``size`` residents per (grain, year, period), in id order."""
+    res = Tables(spark, data_dir).residents.select("resident_id", "grain", "year", "period")
+    return chunk(res, size, ["resident_id"], ["grain", "year", "period"]).select(
+        "resident_id", "grain", "year", "period", "chunk"
+    )
+
+
+RESIDENT_CHUNKING_SQL = """
+SELECT resident_id, grain, year, period,
+       ((row_number() OVER (PARTITION BY grain, year, period ORDER BY resident_id) - 1) // 5)::BIGINT AS chunk
+FROM residents
+ORDER BY 1
+"""

@@ -8,6 +8,8 @@ splitting), UTC session time and no web UI.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -32,11 +34,11 @@ def build_session(master: str = "local[*]", app: str = "countypulse", **conf: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the cluster's checkpoint folder (``spark.checkpoint.dir``).
+    """Return the checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, ``fallback`` is set and used; on a cluster the
-    setting must point at shared storage, which is why jobs never pick a
-    machine-local folder themselves.
+    On a cluster that setting must point at shared storage and is required.
+    Only when it is unset: ``fallback`` is used if given, and a single-machine
+    ``local`` session gets a fresh folder under the system temp directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -45,11 +47,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
             sc.setCheckpointDir(current)
         return current
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        fallback = tempfile.mkdtemp(prefix="countypulse-checkpoint-")
     sc.setCheckpointDir(fallback)
     return fallback
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so retries do not recompute its lineage."""
+    """Materialise ``df`` in the checkpoint folder.
+
+    Later steps, retries and every branch that reads the result see exactly
+    the same rows, and lost executors do not force a recompute of its lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

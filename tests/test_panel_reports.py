@@ -11,6 +11,20 @@ FOLDERS = ["sf0.001", "odd"]
 
 CASES = [
     (pr.county_week_activity, pr.COUNTY_WEEK_ACTIVITY_SQL),
+    (pr.county_activity_totals, pr.COUNTY_ACTIVITY_TOTALS_SQL),
+    (pr.county_resident_counts, pr.COUNTY_RESIDENT_COUNTS_SQL),
+    (pr.community_link_counts, pr.COMMUNITY_LINK_COUNTS_SQL),
+    (pr.communities_above_threshold, pr.COMMUNITIES_ABOVE_THRESHOLD_SQL),
+    (pr.duplicate_links, pr.DUPLICATE_LINKS_SQL),
+    (pr.link_dedupe, pr.LINK_DEDUPE_SQL),
+    (pr.yearly_summary, pr.YEARLY_SUMMARY_SQL),
+    (pr.panel_summary, pr.PANEL_SUMMARY_SQL),
+    (pr.growth_summary, pr.GROWTH_SUMMARY_SQL),
+    (pr.residents_per_week, pr.RESIDENTS_PER_WEEK_SQL),
+    (pr.linked_community_list, pr.LINKED_COMMUNITY_LIST_SQL),
+    (pr.co_activity_weights, pr.CO_ACTIVITY_WEIGHTS_SQL),
+    (pr.community_index, pr.COMMUNITY_INDEX_SQL),
+    (pr.resident_chunking, pr.RESIDENT_CHUNKING_SQL),
 ]
 
 
@@ -18,3 +32,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, data_dir(folder)), folder, sql)
+
+
+def test_link_dedupe_is_idempotent(spark):
+    links = pr.link_dedupe(spark, data_dir("odd"))
+    assert pr.dedupe_links(links).count() == links.count()
