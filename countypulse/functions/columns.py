@@ -51,13 +51,15 @@ def url_slug(c: ColumnOrName) -> Column:
     return F.element_at(parts, -1)
 
 
-def name_key(c: ColumnOrName) -> Column:
-    """Comparison key for names: case- and accent-insensitive.
+def name_key(c: ColumnOrName, trim: bool = False) -> Column:
+    """Comparison key for names that ignores case and accents.
 
-    Uses the ``UNICODE_CI_AI`` collation and then a canonical form so the key
-    can be grouped and joined like any string.
+    The value keeps the ``UNICODE_CI_AI`` collation, so grouping, joining and
+    sorting on it compare names the way a person reading them would. Keep it
+    collated: casting it to a plain string brings case and accents back.
     """
-    return F.lower(F.collate(F.trim(_col(c)), "UNICODE_CI_AI"))
+    c = _col(c)
+    return F.collate(F.trim(c) if trim else c, "UNICODE_CI_AI")
 
 
 def ratio4(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
