@@ -341,3 +341,10 @@ SELECT c.community_id, c.name, c.url,
 FROM community c LEFT JOIN latest l USING (community_id)
 ORDER BY 1
 """
+
+
+def directory_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, ord, heading, href, text) of the links under each h5 heading's table, per page."""
+    from countypulse.sources.pages import directory_links
+
+    return directory_links(Tables(spark, data_dir).pages)
