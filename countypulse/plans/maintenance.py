@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,10 +79,12 @@ FROM valid ORDER BY activity_id
 """
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def ingest_increment(
@@ -101,8 +104,8 @@ def ingest_increment(
         quarantine_path
     )
     new = clean_activity(valid)
-    if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
+    stored = _stored(spark, table_path)
+    if stored is not None:
         hit_ids = new.select("activity_id").distinct()
         touched = (
             new.select("date")

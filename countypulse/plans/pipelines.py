@@ -9,6 +9,7 @@ rerun or a resumed run leaves every other partition as it was.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def write_yearly_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None
     res_path, link_path = f"{out_dir}/residents", f"{out_dir}/links"
     try:
         stored = spark.read.parquet(res_path)
-    except Exception:
+    except AnalysisException:
         stored = None
     if stored is not None:
         homes = cut_lineage(stored.unionByName(homes.join(stored.select("author_id"), "author_id", "left_anti")))
