@@ -111,7 +111,11 @@ def comment_links_by_cohort(
     activity: DataFrame, residents: DataFrame, size: int = 5, cap: int | None = 500
 ) -> DataFrame:
     """Every kept comment linked to every resident row of its author in that week."""
-    kept = cohort_comment_search(activity, residents, size, cap)
+    return links_from_kept(cohort_comment_search(activity, residents, size, cap), residents)
+
+
+def links_from_kept(kept: DataFrame, residents: DataFrame) -> DataFrame:
+    """Links from kept cohort comments to every weekly resident row of their author."""
     res = residents.filter(F.col("grain") == "week").select(
         "resident_id", "author_id", "year", F.col("period").alias("week")
     )
@@ -154,24 +158,31 @@ SELECT resident_id, activity_id, community_id FROM clinks ORDER BY 1, 2
 
 
 def collection_stats(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    """Per week of ``year``: cohorts searched with posts, residents found, comments read, links found."""
+    """Per week of ``year``: cohorts searched with posts, residents found, comments read, links found.
+
+    Each capped search runs once: its kept records (at most ``cap`` per
+    cohort and week, so bounded) are checkpointed and every count is taken
+    from them.
+    """
     t = Tables(spark, data_dir)
-    posts = cohort_posts(t.activity, t.community).filter(F.col("year") == year)
+    posts = cut_lineage(
+        cohort_posts(t.activity, t.community).filter(F.col("year") == year)
+        .select("cohort_id", "year", "week", "author_id", "aid", "cid")
+    )
     cohorts = posts.groupBy("year", "week").agg(F.countDistinct("cohort_id").alias("cohorts"))
     found = (
-        post_residents_by_cohort(t.activity, t.community).filter(F.col("year") == year)
+        posts.filter(F.col("author_id").isNotNull())
+        .select("aid", "cid", "year", "week").distinct()
         .groupBy("year", "week").agg(F.count(F.lit(1)).alias("residents"))
     )
-    kept = (
-        cohort_comment_search(t.activity, t.residents).filter(F.col("year") == year)
-        .groupBy("year", "week").agg(F.count(F.lit(1)).alias("comments"))
-    )
+    kept = cut_lineage(cohort_comment_search(t.activity, t.residents).filter(F.col("year") == year))
+    comments = kept.groupBy("year", "week").agg(F.count(F.lit(1)).alias("comments"))
     links = (
-        comment_links_by_cohort(t.activity, t.residents).filter(F.col("year") == year)
+        links_from_kept(kept, t.residents)
         .groupBy("year", "week").agg(F.count(F.lit(1)).alias("links"))
     )
     keys = ["year", "week"]
-    out = cohorts.join(found, keys, "full").join(kept, keys, "full").join(links, keys, "full")
+    out = cohorts.join(found, keys, "full").join(comments, keys, "full").join(links, keys, "full")
     cols = ["cohorts", "residents", "comments", "links"]
     return out.select(
         F.col("year").cast("int"), F.col("week").cast("int"),

@@ -226,22 +226,51 @@ def post_residents(recs: DataFrame, community: DataFrame, period: str) -> DataFr
     )
 
 
+def author_period_activity(recs: DataFrame, community: DataFrame, period: str, year_col: str = "year") -> DataFrame:
+    """Per identified author and period: the local homes posted in and the communities commented in.
+
+    One pass over the deduplicated records: a partial-then-final count per
+    (author, period, community) shrinks a prolific author or a busy
+    community to one row per community before the second shuffle, which
+    groups each author-period. Each group holds at most one entry per
+    community the author touched in that period.
+    """
+    local = local_communities(community).withColumnRenamed("community_id", "cid")
+    per = (
+        recs.filter(F.col("author_id").isNotNull())
+        .groupBy("aid", F.col(year_col).alias("year"), period, "cid")
+        .agg(
+            F.count_if(F.col("kind") == "post").alias("posts"),
+            F.count_if(F.col("kind") == "comment").alias("comments"),
+            F.min(F.when(F.col("kind") == "post", F.col("author"))).alias("author"),
+        )
+        .join(local, "cid", "left")
+    )
+    is_home = (F.col("posts") > 0) & F.col("county_id").isNotNull()
+    return per.groupBy(F.col("aid").alias("author_id"), "year", period).agg(
+        F.collect_list(F.when(is_home, F.struct(
+            F.col("cid").alias("home_id"), "county_id", "author"))).alias("homes"),
+        F.collect_list(F.when(F.col("comments") > 0, F.struct(
+            F.col("cid").alias("community_id"), "comments"))).alias("visits"),
+    )
+
+
 def panel_rows(recs: DataFrame, community: DataFrame, period: str, year_col: str = "year") -> DataFrame:
-    """Residents from posts and their per-community comment counts in the same period.
+    """Residents from posts with each community they commented in during the same period.
 
-    Comments are first counted per (author, period, community), so the join
-    to residents carries at most one row per community an author visited:
-    a hot author or community is pre-aggregated before it is shuffled. A
-    resident without comments keeps one row with a null community.
+    Every home an author posted in is paired with every community of the
+    author's comments that period (the required output); a resident without
+    comments keeps one row with a null community.
     """
-    recs = recs.withColumn("year", F.col(year_col))
-    residents = post_residents(recs, community, period)
-    visits = (
-        recs.filter((F.col("kind") == "comment") & F.col("author_id").isNotNull())
-        .groupBy(F.col("aid").alias("author_id"), "year", period, F.col("cid").alias("community_id"))
-        .agg(F.count(F.lit(1)).alias("comments"))
+    grouped = author_period_activity(recs, community, period, year_col)
+    homes = grouped.select("author_id", "year", period, F.explode("homes").alias("h"), "visits")
+    return homes.select(
+        "author_id", F.col("h.author").alias("author"), F.col("h.home_id").alias("home_id"),
+        F.col("h.county_id").alias("county_id"), "year", period, F.explode_outer("visits").alias("v"),
+    ).select(
+        "author_id", "author", "home_id", "county_id", "year", period,
+        F.col("v.community_id").alias("community_id"), F.col("v.comments").alias("comments"),
     )
-    return residents.join(visits, ["author_id", "year", period], "left")
 
 
 def weekly_panel(activity: DataFrame, community: DataFrame) -> DataFrame:

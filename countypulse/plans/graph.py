@@ -95,9 +95,8 @@ def adjacent_pairs(adjacency: DataFrame) -> DataFrame:
     ).filter(F.col("fips").isNotNull() & F.col("neighbor_fips").isNotNull())
 
 
-def spatial(county: DataFrame, adjacency: DataFrame, start: str = START, end: str = END) -> DataFrame:
-    """Distinct same-day edges between adjacent county nodes, both directions."""
-    d = day_count(start, end)
+def county_pairs(county: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Distinct (pa, pb) county positions that are adjacent, both directions, self-pairs kept."""
     idx = county_index(county)
     pairs = adjacent_pairs(adjacency)
     both = pairs.select(F.col("fips").alias("a"), F.col("neighbor_fips").alias("b")).unionByName(
@@ -105,8 +104,13 @@ def spatial(county: DataFrame, adjacency: DataFrame, start: str = START, end: st
     )
     pa = idx.select(F.col("fips").alias("a"), F.col("row").alias("pa"))
     pb = idx.select(F.col("fips").alias("b"), F.col("row").alias("pb"))
-    county_pairs = both.join(pa, "a").join(pb, "b").select("pa", "pb").distinct()
-    return county_pairs.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(d - 1)))).select(
+    return both.join(pa, "a").join(pb, "b").select("pa", "pb").distinct()
+
+
+def spatial(county: DataFrame, adjacency: DataFrame, start: str = START, end: str = END) -> DataFrame:
+    """Distinct same-day edges between adjacent county nodes, both directions."""
+    d = day_count(start, end)
+    return county_pairs(county, adjacency).withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(d - 1)))).select(
         (F.col("pa") * d + F.col("t")).cast("long").alias("src"),
         (F.col("pb") * d + F.col("t")).cast("long").alias("dst"),
         F.lit("spatial").alias("kind"),
@@ -210,11 +214,34 @@ def spread(edges: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def spatial_spread(pairs: DataFrame, nodes: DataFrame, d: int) -> DataFrame:
+    """Degree-normalised neighbour sums on the same-day spatial graph, from county pairs.
+
+    A node's degree is its county's number of distinct neighbours, the same
+    on every day, so weights ``1 / sqrt(deg(a) * deg(b))`` are computed once
+    per county pair and applied to the neighbours' daily features; node-level
+    edges are never materialised. ``nodes`` holds ``p``, ``t`` and
+    ``features``; the result holds ``node_id`` and ``_m0``.. sums.
+    """
+    deg = pairs.groupBy("pa").agg(F.count(F.lit(1)).alias("deg"))
+    weights = (
+        pairs.join(deg, "pa")
+        .join(deg.select(F.col("pa").alias("pb"), F.col("deg").alias("deg_b")), "pb")
+        .select("pa", "pb", (F.lit(1.0) / F.sqrt(F.col("deg").cast("double") * F.col("deg_b"))).alias("w"))
+    )
+    h = nodes.select(F.col("p").alias("pb"), "t", "features")
+    return (
+        weights.join(h, "pb")
+        .groupBy((F.col("pa") * d + F.col("t")).cast("long").alias("node_id"))
+        .agg(*[F.sum(F.col("features")[i] * F.col("w")).alias(f"_m{i}") for i in range(N_FEATURES)])
+    )
+
+
 def neighbor_sum(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
     """Degree-normalised sum of same-day neighbours' features for every node (zeros if none)."""
     t = Tables(spark, data_dir)
-    nodes = node_features(node_grid(t.county, start, end), t.mobility).select("node_id", "features")
-    sums = spread(spatial(t.county, t.adjacency, start, end), nodes)
+    nodes = node_features(node_grid(t.county, start, end), t.mobility)
+    sums = spatial_spread(county_pairs(t.county, t.adjacency), nodes, day_count(start, end))
     return nodes.select("node_id").join(sums, "node_id", "left").select(
         "node_id",
         F.array(*[F.coalesce(F.col(f"_m{i}"), F.lit(0.0)) for i in range(N_FEATURES)]).alias("message"),
@@ -274,7 +301,7 @@ def model_inputs(spark: SparkSession, data_dir: str, d: int = 7, start: str = ST
     t = Tables(spark, data_dir)
     nodes = node_features(node_grid(t.county, start, end), t.mobility)
     own = nodes.select("node_id", "fips", "date", "features")
-    spatial_sum = spread(spatial(t.county, t.adjacency, start, end), own)
+    spatial_sum = spatial_spread(county_pairs(t.county, t.adjacency), nodes, day_count(start, end))
     hist = history(nodes, d)
     msg = messages(county_week_counts(t.residents, t.links, t.community), t.community)
     dims = t.community.filter(F.col("topic_vec").isNotNull()).agg(F.max(F.size("topic_vec"))).scalar()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from countypulse.functions.columns import pad_fips
 from countypulse.operators.ordering import dense_index
-from countypulse.plans.collection import daily_panel, local_communities, records, weekly_panel
+from countypulse.plans.collection import daily_panel, panel_rows, records, weekly_panel
 from countypulse.plans.geography import resolve_ids
 from countypulse.plans.maintenance import new_communities
 from countypulse.plans.series import county_index
@@ -114,20 +114,11 @@ def write_yearly_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 
 def weekly_links(activity: DataFrame, community: DataFrame) -> DataFrame:
-    """Distinct (author, home, year, week, community) links of residents found from posts."""
-    recs = records(activity).filter(F.col("author_id").isNotNull())
-    local = local_communities(community).withColumnRenamed("community_id", "cid")
-    residents = (
-        recs.filter(F.col("kind") == "post").join(local, "cid")
-        .select(F.col("aid").alias("author_id"), F.col("cid").alias("home_id"), "county_id", "year", "week")
-        .distinct()
-    )
-    visits = (
-        recs.filter(F.col("kind") == "comment")
-        .select(F.col("aid").alias("author_id"), "year", "week", F.col("cid").alias("community_id"))
-        .distinct()
+    """Distinct (author, home, county, year, week, community) links of residents found from posts."""
+    rows = panel_rows(records(activity), community, "week")
+    return rows.filter(F.col("community_id").isNotNull()).select(
+        "author_id", "home_id", "county_id", "year", "week", "community_id"
     )
-    return residents.join(visits, ["author_id", "year", "week"])
 
 
 def county_week_matrices(
