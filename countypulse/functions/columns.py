@@ -73,3 +73,34 @@ def daily_size(mean: ColumnOrName, var: ColumnOrName) -> Column:
     m = F.coalesce(_col(mean), F.lit(0.0))
     v = F.coalesce(_col(var), F.lit(0.0))
     return (m + F.lit(2.0) * F.sqrt(v)) / F.lit(7.0)
+
+
+def link_key(user: ColumnOrName, community: ColumnOrName, year: ColumnOrName) -> Column:
+    """User, community and year joined without a separator (a stored uniqueness key).
+
+    Different triples can give the same text, so joins use the three columns.
+    """
+    return F.concat(_col(user), _col(community), _col(year).cast("string"))
+
+
+def node_key(fips: ColumnOrName, date: ColumnOrName) -> Column:
+    """``<fips>-<yyyy-mm-dd>`` label of a county-day node."""
+    return F.concat_ws("-", _col(fips), F.date_format(_col(date), "yyyy-MM-dd"))
+
+
+def place_query(name: ColumnOrName, state: ColumnOrName) -> Column:
+    """Gazetteer query text: the link text as stored, a space and the state."""
+    return F.concat_ws(" ", _col(name), _col(state))
+
+
+GEONAMES_SCHEMA = "struct<geonames: array<struct<geonameId: bigint>>>"
+
+
+def first_hit(response_json: ColumnOrName) -> Column:
+    """First ``geonameId`` of a stored JSON search response; null when there is no hit."""
+    return F.get(F.from_json(_col(response_json), GEONAMES_SCHEMA)["geonames"], 0)["geonameId"]
+
+
+def admin_name(response_xml: ColumnOrName) -> Column:
+    """``adminName2`` (the county) of a stored XML place response; null when absent."""
+    return F.xpath_string(_col(response_xml), F.lit("/geoname/adminName2")).alias("admin_name")

@@ -68,3 +68,22 @@ def with_week(df, ts: str = "ts", date_col: str = "date"):
         .withColumn("year", week_year(date_col).cast("int"))
         .withColumn("week", week_of(date_col))
     )
+
+
+def week_bounds(year: ColumnOrName, week: ColumnOrName) -> Column:
+    """``struct(start, end)`` dates of a collection week, end exclusive."""
+    start = week_start(year, week)
+    return F.struct(start.alias("start"), F.date_add(start, 7).alias("end"))
+
+
+def day_bounds(year: ColumnOrName, day: ColumnOrName) -> Column:
+    """``struct(start, end)`` epoch seconds (UTC) of a 1-based day of year, end exclusive."""
+    d = F.unix_date(day_start(year, day)).cast("long") * SECONDS_PER_DAY
+    return F.struct(d.alias("start"), (d + SECONDS_PER_DAY).alias("end"))
+
+
+def year_bounds(year: ColumnOrName) -> Column:
+    """``struct(start, end)`` dates of a calendar year, end exclusive."""
+    y = _col(year)
+    return F.struct(F.make_date(y, F.lit(1), F.lit(1)).alias("start"),
+                    F.make_date(y + 1, F.lit(1), F.lit(1)).alias("end"))

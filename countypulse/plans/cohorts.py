@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countypulse.functions.columns import daily_size
+from countypulse.operators.merge import update_from
 from countypulse.operators.ordering import cap_per_group, chunk, dense_index, seeded_order
 from countypulse.plans.collection import local_communities, records
 from countypulse.session import cut_lineage
@@ -259,8 +260,6 @@ def weekly_throughput_estimate(spark: SparkSession, data_dir: str, year: int = 2
 
 def communities_with_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community table with volume_mean and volume_var replaced for local communities."""
-    from countypulse.plans.geography import update_from
-
     t = Tables(spark, data_dir)
     est = weekly_throughput_estimate(spark, data_dir).withColumn("_o", F.lit(0))
     return update_from(t.community, est, "community_id", ["volume_mean", "volume_var"], "_o")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countypulse.functions.columns import clean_county_name, name_key, pad_fips, url_slug
+from countypulse.operators.merge import update_from
 from countypulse.operators.ordering import dense_index
 from countypulse.sources.tables import Tables
 
@@ -299,17 +300,6 @@ def county_changes(
     return g.join(crosswalk, ["state", "_key"]).select("community_id", "county_id", "position")
 
 
-def update_from(target: DataFrame, changes: DataFrame, key: str, cols: list[str], order: str) -> DataFrame:
-    """Keyed overwrite: the last change per key (by ``order``) replaces ``cols``; unknown keys are ignored."""
-    latest = changes.groupBy(key).agg(
-        *[F.max_by(c, order).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit")
-    )
-    out = target.join(latest, key, "left")
-    for c in cols:
-        out = out.withColumn(c, F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)))
-    return out.drop("_hit", *[f"_new_{c}" for c in cols])
-
-
 def community_county_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community catalog with counties overwritten from the directory's placements."""
     t = Tables(spark, data_dir)

@@ -169,8 +169,7 @@ def temporal_edges(
 def adjacency_cells(adjacency: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cells, index): boolean cells over a dense index of every code in the list."""
     pairs = adjacent_pairs(adjacency)
-    codes = pairs.select(F.col("fips")).unionByName(pairs.select(F.col("neighbor_fips").alias("fips"))).distinct()
-    index = dense_index(codes, ["fips"])
+    index = dense_index(edge_endpoints(adjacency), ["fips"])
     ri = index.select(F.col("fips"), F.col("idx").alias("row"))
     ci = index.select(F.col("fips").alias("neighbor_fips"), F.col("idx").alias("col"))
     cells = pairs.join(ri, "fips").join(ci, "neighbor_fips").select("row", "col").distinct()
@@ -480,3 +479,9 @@ SELECT county_id::BIGINT AS county_id, year::INTEGER AS year, week::INTEGER AS w
 FROM sums GROUP BY 1, 2, 3
 ORDER BY 1, 2, 3
 """
+
+
+def edge_endpoints(adjacency: DataFrame) -> DataFrame:
+    """Distinct padded codes appearing at either end of the adjacency list: ``fips``."""
+    pairs = adjacent_pairs(adjacency)
+    return pairs.select("fips").unionByName(pairs.select(F.col("neighbor_fips").alias("fips"))).distinct()

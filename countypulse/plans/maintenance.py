@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from countypulse.functions.columns import pad_fips, strip_prefix
 from countypulse.functions.periods import utc_date
-from countypulse.operators.ordering import dense_index
+from countypulse.operators.merge import append_with_ids
 from countypulse.plans.collection import local_communities, records
 from countypulse.session import cut_lineage
 from countypulse.sources.tables import SCHEMAS, Tables
@@ -288,12 +288,6 @@ def new_weekly_residents(residents: DataFrame, activity: DataFrame, community: D
     return found.join(stored, ["author_id", "home_id", "year", "period"], "left_anti")
 
 
-def append_with_ids(new: DataFrame, stored_ids: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    """Give ``new`` rows ids ``max(stored) + 1, + 2, ...`` in ``order``, with no gaps."""
-    base = stored_ids.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    return dense_index(new, order, name="_i").withColumn(id_col, (F.col("_i") + base + 1).cast("long")).drop("_i")
-
-
 def resident_id_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly found weekly residents under ids that continue the stored ones."""
     t = Tables(spark, data_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countypulse.operators.merge import bump_visits
 from countypulse.operators.ordering import top_k
 from countypulse.sources.tables import Tables
 
@@ -147,16 +148,6 @@ def chosen_per_week(residents: DataFrame, links: DataFrame, year: int, weeks, k:
     return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).select("resident_id")
 
 
-def bump_visits(table: DataFrame, visited: DataFrame, key: str) -> DataFrame:
-    """Add one visit per row of ``visited`` to the matching rows of ``table``."""
-    n = visited.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        table.join(n, key, "left")
-        .withColumn("visits", (F.col("visits") + F.coalesce("_n", F.lit(0))).cast("long"))
-        .drop("_n")
-    )
-
-
 def visit_count_bump(spark: SparkSession, data_dir: str, year: int = 2020, k: int = 50) -> DataFrame:
     """Resident visits after a round that visited each week's least-visited residents."""
     t = Tables(spark, data_dir)

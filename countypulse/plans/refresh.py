@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from countypulse.operators.ordering import seeded_order
 from countypulse.plans.cohorts import comment_links_by_cohort
-from countypulse.plans.ranking import bump_visits, residents_with_links
+from countypulse.operators.merge import bump_visits
+from countypulse.plans.ranking import residents_with_links
 from countypulse.sources.tables import Tables
 
 LINK_COLUMNS = ["resident_id", "community_id", "grain", "year", "period"]
