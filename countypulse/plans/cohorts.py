@@ -296,14 +296,10 @@ def pack_next_fit(
     pointer doubling (log2(n) rounds of joins, each checkpointed), so no step
     walks the sequence in one task.
     """
-    limit = solo * capacity
-    ordered = dense_index(items, ["community_id"], name="pos")
-    ordered = ordered.withColumn("is_solo", F.col("size") > F.lit(limit))
-    regular = dense_index(ordered.filter(~F.col("is_solo")), ["pos"], name="k")
-    m_row = regular.agg(F.count(F.lit(1)).alias("m")).first()
-    m = int(m_row["m"])
-    n_all = int(ordered.agg(F.count(F.lit(1)).alias("n")).first()["n"])
-    sizes = regular.select("k", "size", "pos", "community_id")
+    is_solo = F.col("size") > F.lit(solo * capacity)
+    regular = dense_index(items.filter(~is_solo), ["community_id"], name="k")
+    m = int(regular.agg(F.count(F.lit(1)).alias("m")).first()["m"])
+    sizes = regular.select("k", "size", "community_id")
 
     # End of the cohort that starts at each regular item j: the first later item
     # that does not fit, or j + max_members, or m at the end of the sequence.
@@ -320,32 +316,48 @@ def pack_next_fit(
         .select("j", F.coalesce("nxt", F.lit(m)).cast("long").alias("nxt"))
     )
     ends = cut_lineage(ends)
-
-    # Pointer doubling from item 0: after r rounds `starts` holds the first 2**r
-    # cohort starts and `jump` maps j to its 2**r-th successor.
-    spark = items.sparkSession
-    starts = spark.createDataFrame([(0,)], "j long") if m > 0 else spark.createDataFrame([], "j long")
-    jump = ends.withColumnRenamed("nxt", "to")
+    # Pointer doubling from item 0, one table per round: `to` is the 2**r-th
+    # successor of j (m past the end) and `hit` says whether j is among the
+    # first 2**r cohort starts. Both are updated from one self-join.
+    state = ends.select("j", F.col("nxt").alias("to"), (F.col("j") == 0).alias("hit"))
+    found = 1
     for _ in range(max(1, math.ceil(math.log2(m + 1)))):
-        reached = starts.join(jump, "j").select(F.col("to").alias("j")).filter(F.col("j") < m)
-        starts = cut_lineage(starts.unionByName(reached).distinct())
-        nxt = jump.select(F.col("j").alias("to"), F.col("to").alias("to2"))
-        jump = cut_lineage(
-            jump.join(nxt, "to", "left").select("j", F.coalesce("to2", F.lit(m)).cast("long").alias("to"))
+        hop = state.select(F.col("j").alias("to"), F.col("to").alias("to2"))
+        reached = (
+            state.filter(F.col("hit") & (F.col("to") < m)).select(F.col("to").alias("j"))
+            .distinct().withColumn("new_hit", F.lit(True))
+        )
+        state = cut_lineage(
+            state.join(hop, "to", "left").join(reached, "j", "left").select(
+                "j",
+                F.coalesce("to2", F.lit(m)).cast("long").alias("to"),
+                (F.col("hit") | F.coalesce("new_hit", F.lit(False))).alias("hit"),
+            )
         )
+        now = state.filter("hit").count()
+        if now == found:
+            break
+        found = now
+    starts = state.filter("hit").select("j")
 
     # Each start s covers regular items s .. end(s)-1 and closes when item end(s)
-    # arrives (its walk position), or after the last item.
+    # arrives, or after the last item; a solo item closes when it arrives.
+    # Close events are ordered by the arriving item's id (the walk order), the
+    # final close last.
     cohorts = starts.join(ends, "j").join(
-        sizes.select(F.col("k").alias("nxt"), F.col("pos").alias("close_at")), "nxt", "left"
-    ).select("j", "nxt", F.coalesce("close_at", F.lit(n_all)).cast("long").alias("close_at"))
+        sizes.select(F.col("k").alias("nxt"), F.col("community_id").alias("close_at")), "nxt", "left"
+    ).select("j", "nxt", F.col("close_at").isNull().alias("at_end"), F.coalesce("close_at", F.lit("")).alias("close_at"))
     members = cohorts.withColumn("k", F.explode(F.sequence(F.col("j"), F.col("nxt") - 1))).join(
         sizes.select("k", "community_id", "size"), "k"
-    ).select("community_id", "size", "close_at")
-    solos = ordered.filter("is_solo").select("community_id", "size", F.col("pos").alias("close_at"))
-    closes = members.select("close_at").unionByName(solos.select("close_at")).distinct()
-    numbered = dense_index(closes, ["close_at"], name="cohort_id")
-    return members.unionByName(solos).join(numbered, "close_at").select("community_id", "cohort_id", "size")
+    ).select("community_id", "size", "at_end", "close_at")
+    solos = items.filter(is_solo).select(
+        "community_id", "size", F.lit(False).alias("at_end"), F.col("community_id").alias("close_at")
+    )
+    closes = members.select("at_end", "close_at").unionByName(solos.select("at_end", "close_at")).distinct()
+    numbered = dense_index(closes, ["at_end", "close_at"], name="cohort_id")
+    return members.unionByName(solos).join(numbered, ["at_end", "close_at"]).select(
+        "community_id", "cohort_id", "size"
+    )
 
 
 def cohort_packing(

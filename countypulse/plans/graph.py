@@ -22,6 +22,7 @@ from countypulse.functions.periods import week_of, week_year
 from countypulse.operators.ordering import dense_index
 from countypulse.plans.panel_reports import county_week_counts
 from countypulse.plans.series import county_index, feature_vector
+from countypulse.session import cut_lineage
 from countypulse.sources.reports import county_rows
 from countypulse.sources.tables import MEASURE_COLUMNS, Tables
 
@@ -239,7 +240,8 @@ def spatial_spread(pairs: DataFrame, nodes: DataFrame, d: int) -> DataFrame:
 def neighbor_sum(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
     """Degree-normalised sum of same-day neighbours' features for every node (zeros if none)."""
     t = Tables(spark, data_dir)
-    nodes = node_features(node_grid(t.county, start, end), t.mobility)
+    # Nodes are bounded by counties x days; materialise them once for both uses.
+    nodes = cut_lineage(node_features(node_grid(t.county, start, end), t.mobility))
     sums = spatial_spread(county_pairs(t.county, t.adjacency), nodes, day_count(start, end))
     return nodes.select("node_id").join(sums, "node_id", "left").select(
         "node_id",
@@ -298,7 +300,8 @@ def model_inputs(spark: SparkSession, data_dir: str, d: int = 7, start: str = ST
     node's day; missing parts are zeros, so every vector has the same length.
     """
     t = Tables(spark, data_dir)
-    nodes = node_features(node_grid(t.county, start, end), t.mobility)
+    # Nodes are bounded by counties x days; materialise them once for the three uses.
+    nodes = cut_lineage(node_features(node_grid(t.county, start, end), t.mobility))
     own = nodes.select("node_id", "fips", "date", "features")
     spatial_sum = spatial_spread(county_pairs(t.county, t.adjacency), nodes, day_count(start, end))
     hist = history(nodes, d)
