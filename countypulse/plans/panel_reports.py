@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countypulse.functions.columns import ratio4
+from countypulse.functions.periods import week_of, week_start, week_year
 from countypulse.operators.ordering import chunk, dense_index
 from countypulse.operators.rows import side_by_side
 from countypulse.sources.tables import Tables
@@ -478,3 +479,106 @@ SELECT resident_id, grain, year, period,
 FROM residents
 ORDER BY 1
 """
+
+
+def county_flows(residents: DataFrame, links: DataFrame, community: DataFrame) -> DataFrame:
+    """Weekly links from residents of one county into local communities of another county.
+
+    The county-to-county network of online activity: per (home county,
+    target county, year, week), the stored week-grain link rows whose
+    resident lives in the home county and whose visited community is local
+    to a different county. Repeated link rows count each time.
+    """
+    res = resident_counties(residents, community, "week").select(
+        "resident_id", "year", "period", F.col("county_id").alias("home_county_id")
+    )
+    targets = community.filter(F.col("county_id").isNotNull()).select(
+        "community_id", F.col("county_id").alias("target_county_id")
+    )
+    return (
+        _grain(links, "week").select("resident_id", "year", "period", "community_id")
+        .join(res, ["resident_id", "year", "period"])
+        .join(targets, "community_id")
+        .filter(F.col("home_county_id") != F.col("target_county_id"))
+        .groupBy("home_county_id", "target_county_id", "year", F.col("period").alias("week"))
+        .agg(F.count(F.lit(1)).alias("links"))
+    )
+
+
+def community_cross_county_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly link counts between counties: residents of one visiting local forums of another."""
+    t = Tables(spark, data_dir)
+    return county_flows(t.residents, t.links, t.community).select(
+        "home_county_id", "target_county_id", "year", "week", "links"
+    )
+
+
+COMMUNITY_CROSS_COUNTY_FLOWS_SQL = """
+SELECT h.county_id::BIGINT AS home_county_id, v.county_id::BIGINT AS target_county_id,
+       r.year::INTEGER AS year, r.period::INTEGER AS week, count(*)::BIGINT AS links
+FROM links l
+JOIN residents r ON l.resident_id = r.resident_id AND l.year = r.year AND l.period = r.period
+JOIN community h ON h.community_id = r.home_id
+JOIN community v ON v.community_id = l.community_id
+WHERE l.grain = 'week' AND r.grain = 'week' AND h.county_id IS NOT NULL AND v.county_id IS NOT NULL
+  AND h.county_id <> v.county_id
+GROUP BY 1, 2, 3, 4
+ORDER BY 1, 2, 3, 4
+"""
+
+
+def retention(residents: DataFrame) -> DataFrame:
+    """Per home community and week: distinct resident authors and how many return the next week.
+
+    The next week is the collection week that starts seven days later, so
+    the last week of a year is followed by week 1 of the next. One self-join
+    on (author, home, next week) over distinct keys.
+    """
+    keys = residents.filter(F.col("grain") == "week").select(
+        "author_id", "home_id", "year", F.col("period").alias("week")
+    ).distinct()
+    nxt_start = F.date_add(week_start("year", "week"), 7)
+    with_next = keys.withColumn("next_year", week_year(nxt_start).cast("int")).withColumn(
+        "next_week", week_of(nxt_start)
+    )
+    later = keys.select(
+        "author_id", "home_id", F.col("year").alias("next_year"), F.col("week").alias("next_week"),
+        F.lit(1).alias("_back"),
+    )
+    return (
+        with_next.join(later, ["author_id", "home_id", "next_year", "next_week"], "left")
+        .groupBy("home_id", "year", "week")
+        .agg(F.count(F.lit(1)).alias("residents"), F.count("_back").alias("returning"))
+        .select("home_id", F.col("year").cast("int"), F.col("week").cast("int"), "residents", "returning",
+                ratio4("returning", "residents").alias("retention"))
+    )
+
+
+def resident_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week retention of each home community's weekly residents."""
+    return retention(Tables(spark, data_dir).residents)
+
+
+RESIDENT_RETENTION_SQL = """
+WITH k AS (SELECT DISTINCT author_id, home_id, year, period AS week FROM residents WHERE grain = 'week'),
+n AS (
+  SELECT *, make_date(year, 1, 1) + ((10 - isodow(make_date(year, 1, 1))) % 7)::INTEGER
+            + ((week - 1) * 7 + 7)::INTEGER AS nd FROM k
+),
+n2 AS (
+  SELECT *, make_date(year(nd), 1, 1) + ((10 - isodow(make_date(year(nd), 1, 1))) % 7)::INTEGER AS fw1,
+            make_date(year(nd) - 1, 1, 1) + ((10 - isodow(make_date(year(nd) - 1, 1, 1))) % 7)::INTEGER AS fw0
+  FROM n
+),
+n3 AS (
+  SELECT *, CASE WHEN nd >= fw1 THEN year(nd) ELSE year(nd) - 1 END AS ny,
+         date_diff('day', CASE WHEN nd >= fw1 THEN fw1 ELSE fw0 END, nd) // 7 + 1 AS nw
+  FROM n2
+)
+SELECT n3.home_id, n3.year::INTEGER AS year, n3.week::INTEGER AS week, count(*)::BIGINT AS residents,
+       count(b.author_id)::BIGINT AS returning,
+       round(count(b.author_id)::DECIMAL(38,10) / count(*), 4)::DOUBLE AS retention
+FROM n3 LEFT JOIN k b ON b.author_id = n3.author_id AND b.home_id = n3.home_id AND b.year = n3.ny AND b.week = n3.nw
+GROUP BY 1, 2, 3
+ORDER BY 1, 2, 3
+"""

@@ -25,6 +25,8 @@ CASES = [
     (pr.co_activity_weights, pr.CO_ACTIVITY_WEIGHTS_SQL),
     (pr.community_index, pr.COMMUNITY_INDEX_SQL),
     (pr.resident_chunking, pr.RESIDENT_CHUNKING_SQL),
+    (pr.community_cross_county_flows, pr.COMMUNITY_CROSS_COUNTY_FLOWS_SQL),
+    (pr.resident_retention, pr.RESIDENT_RETENTION_SQL),
 ]
 
 
@@ -37,3 +39,12 @@ def test_matches_reference_sql(spark, folder, job, sql):
 def test_link_dedupe_is_idempotent(spark):
     links = pr.link_dedupe(spark, data_dir("odd"))
     assert pr.dedupe_links(links).count() == links.count()
+
+
+def test_retention_crosses_the_year_end(spark):
+    rows = [(1, "a", "a", "h", "week", 2020, 53, 0), (2, "a", "a", "h", "week", 2021, 1, 0),
+            (3, "b", "b", "h", "week", 2020, 53, 0)]
+    res = spark.createDataFrame(rows, "resident_id long, author_id string, author string, home_id string, "
+                                      "grain string, year int, period int, visits long")
+    got = {(r.year, r.week): (r.residents, r.returning) for r in pr.retention(res).collect()}
+    assert got == {(2020, 53): (2, 1), (2021, 1): (1, 0)}
