@@ -36,10 +36,14 @@ def day_count(start: str, end: str) -> int:
     return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
 
 
-def node_grid(county: DataFrame, start: str = START, end: str = END) -> DataFrame:
-    """One node per county code and day: ``node_id, fips, p, t, date``."""
+def node_grid(codes: DataFrame, start: str = START, end: str = END) -> DataFrame:
+    """One node per county code and day: ``node_id, fips, p, t, date``.
+
+    ``codes`` is the county index (``fips``, ``row``) of :func:`county_index`;
+    jobs build it once and share it between nodes and edges.
+    """
     d = day_count(start, end)
-    idx = county_index(county).withColumnRenamed("row", "p")
+    idx = codes.withColumnRenamed("row", "p")
     return (
         idx.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(d - 1))))
         .withColumn("node_id", (F.col("p") * d + F.col("t")).cast("long"))
@@ -68,7 +72,7 @@ def node_targets(nodes: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def graph_nodes(t: Tables, start: str = START, end: str = END) -> DataFrame:
-    nodes = node_grid(t.county, start, end)
+    nodes = node_grid(county_index(t.county), start, end)
     return node_targets(node_features(nodes, t.mobility), t.case_reports).select(
         "node_id", "fips", "date", "features", "confirmed", "deaths"
     )
@@ -85,7 +89,8 @@ def write_spacetime_graph(
     """Write nodes and both edge kinds, aligned by node id, as one graph dataset."""
     t = Tables(spark, data_dir)
     graph_nodes(t, start, end).write.mode("overwrite").parquet(f"{out_dir}/nodes")
-    edges = spatial(t.county, t.adjacency, start, end).unionByName(temporal(t.county, start, end))
+    codes = county_index(t.county)
+    edges = spatial(codes, t.adjacency, start, end).unionByName(temporal(codes, start, end))
     edges.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/edges")
 
 
@@ -96,9 +101,9 @@ def adjacent_pairs(adjacency: DataFrame) -> DataFrame:
     ).filter(F.col("fips").isNotNull() & F.col("neighbor_fips").isNotNull())
 
 
-def county_pairs(county: DataFrame, adjacency: DataFrame) -> DataFrame:
+def county_pairs(codes: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Distinct (pa, pb) county positions that are adjacent, both directions, self-pairs kept."""
-    idx = county_index(county)
+    idx = codes
     pairs = adjacent_pairs(adjacency)
     both = pairs.select(F.col("fips").alias("a"), F.col("neighbor_fips").alias("b")).unionByName(
         pairs.select(F.col("neighbor_fips").alias("a"), F.col("fips").alias("b"))
@@ -108,10 +113,10 @@ def county_pairs(county: DataFrame, adjacency: DataFrame) -> DataFrame:
     return both.join(pa, "a").join(pb, "b").select("pa", "pb").distinct()
 
 
-def spatial(county: DataFrame, adjacency: DataFrame, start: str = START, end: str = END) -> DataFrame:
+def spatial(codes: DataFrame, adjacency: DataFrame, start: str = START, end: str = END) -> DataFrame:
     """Distinct same-day edges between adjacent county nodes, both directions."""
     d = day_count(start, end)
-    return county_pairs(county, adjacency).withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(d - 1)))).select(
+    return county_pairs(codes, adjacency).withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(d - 1)))).select(
         (F.col("pa") * d + F.col("t")).cast("long").alias("src"),
         (F.col("pb") * d + F.col("t")).cast("long").alias("dst"),
         F.lit("spatial").alias("kind"),
@@ -121,11 +126,11 @@ def spatial(county: DataFrame, adjacency: DataFrame, start: str = START, end: st
 def spatial_edges(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
     """Same-day spatial edges between adjacent counties, both ways, each once."""
     t = Tables(spark, data_dir)
-    return spatial(t.county, t.adjacency, start, end)
+    return spatial(county_index(t.county), t.adjacency, start, end)
 
 
 def temporal(
-    county: DataFrame,
+    codes: DataFrame,
     start: str = START,
     end: str = END,
     window: int = 5,
@@ -139,8 +144,7 @@ def temporal(
     """
     d = day_count(start, end)
     last_start = d - 1 if include_tail else d - 1 - window
-    idx = county_index(county)
-    starts = idx.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(max(last_start, -1)))))
+    starts = codes.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(max(last_start, -1)))))
     starts = starts.filter(F.col("t") <= last_start)
     fwd = (
         starts.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(window))))
@@ -164,7 +168,8 @@ def temporal_edges(
     include_tail: bool = False,
 ) -> DataFrame:
     """Temporal edges within a window of days, both directions by default."""
-    return temporal(Tables(spark, data_dir).county, start, end, window, directed, include_tail)
+    codes = county_index(Tables(spark, data_dir).county)
+    return temporal(codes, start, end, window, directed, include_tail)
 
 
 def adjacency_cells(adjacency: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -241,8 +246,9 @@ def neighbor_sum(spark: SparkSession, data_dir: str, start: str = START, end: st
     """Degree-normalised sum of same-day neighbours' features for every node (zeros if none)."""
     t = Tables(spark, data_dir)
     # Nodes are bounded by counties x days; materialise them once for both uses.
-    nodes = cut_lineage(node_features(node_grid(t.county, start, end), t.mobility))
-    sums = spatial_spread(county_pairs(t.county, t.adjacency), nodes, day_count(start, end))
+    codes = county_index(t.county)
+    nodes = cut_lineage(node_features(node_grid(codes, start, end), t.mobility))
+    sums = spatial_spread(county_pairs(codes, t.adjacency), nodes, day_count(start, end))
     return nodes.select("node_id").join(sums, "node_id", "left").select(
         "node_id",
         F.array(*[F.coalesce(F.col(f"_m{i}"), F.lit(0.0)) for i in range(N_FEATURES)]).alias("message"),
@@ -264,7 +270,7 @@ def history(nodes: DataFrame, d: int = 7) -> DataFrame:
 def history_window(spark: SparkSession, data_dir: str, d: int = 7, start: str = START, end: str = END) -> DataFrame:
     """Each county-day node's ``d`` previous feature states, most recent first."""
     t = Tables(spark, data_dir)
-    return history(node_features(node_grid(t.county, start, end), t.mobility), d)
+    return history(node_features(node_grid(county_index(t.county), start, end), t.mobility), d)
 
 
 def messages(counts: DataFrame, community: DataFrame, weight=F.log1p) -> DataFrame:
@@ -301,9 +307,10 @@ def model_inputs(spark: SparkSession, data_dir: str, d: int = 7, start: str = ST
     """
     t = Tables(spark, data_dir)
     # Nodes are bounded by counties x days; materialise them once for the three uses.
-    nodes = cut_lineage(node_features(node_grid(t.county, start, end), t.mobility))
+    codes = county_index(t.county)
+    nodes = cut_lineage(node_features(node_grid(codes, start, end), t.mobility))
     own = nodes.select("node_id", "fips", "date", "features")
-    spatial_sum = spatial_spread(county_pairs(t.county, t.adjacency), nodes, day_count(start, end))
+    spatial_sum = spatial_spread(county_pairs(codes, t.adjacency), nodes, day_count(start, end))
     hist = history(nodes, d)
     msg = messages(county_week_counts(t.residents, t.links, t.community), t.community)
     dims = t.community.filter(F.col("topic_vec").isNotNull()).agg(F.max(F.size("topic_vec"))).scalar()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countypulse.plans import graph as gr
+from countypulse.plans.series import county_index
 from tests.conftest import assert_same, data_dir
 
 FOLDERS = ["sf0.001", "odd"]
@@ -33,14 +34,14 @@ def _one_county(spark, n=2):
 
 
 def test_node_ids_follow_the_formula(spark):
-    nodes = gr.node_grid(_one_county(spark), "2020-01-01", "2020-01-07").collect()
+    nodes = gr.node_grid(county_index(_one_county(spark)), "2020-01-01", "2020-01-07").collect()
     assert sorted(r.node_id for r in nodes) == list(range(14))
     assert min(r.node_id for r in nodes if r.fips == "01002") == 7
 
 
 @pytest.mark.parametrize("directed,tail,expected", [(False, False, 20), (True, False, 10), (False, True, 40)])
 def test_temporal_edge_counts(spark, directed, tail, expected):
-    e = gr.temporal(_one_county(spark, 1), "2020-01-01", "2020-01-07", 5, directed, tail)
+    e = gr.temporal(county_index(_one_county(spark, 1)), "2020-01-01", "2020-01-07", 5, directed, tail)
     assert e.count() == expected
     assert e.filter(F.col("src") == F.col("dst")).count() == 0
 
