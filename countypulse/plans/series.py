@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from countypulse.functions.columns import name_key, pad_fips
 from countypulse.functions.periods import week_of, week_year
 from countypulse.operators.ordering import dense_index
+from countypulse.session import cut_lineage
 from countypulse.sources.reports import county_rows, flatten_timelines, stack_reports
 from countypulse.sources.tables import MEASURE_COLUMNS, Tables
 
@@ -55,25 +56,27 @@ def weekly_rollup(series: DataFrame, year: int = 2020, weeks: int = 52) -> DataF
     """Per state, county and week 1..``weeks`` of ``year``: the largest cumulative cases and deaths.
 
     Values are floored at 0 and a week without dates is 0 (not carried
-    forward). The week grid is generated per county with a bounded
-    ``explode(sequence(1, weeks))`` and filled by a left join.
+    forward). One pass over the series: maxima per (county, week), then one
+    row per county holding a week-to-maxima map (at most ``weeks`` entries),
+    from which the full week grid is generated, so every county of the series
+    appears even without dates in range.
     """
-    pts = (
-        series.withColumn("year", week_year("date"))
-        .withColumn("week", week_of("date"))
-        .filter((F.col("year") == year) & (F.col("week") <= weeks))
-    )
-    per_week = pts.groupBy("state", "county", "week").agg(
+    in_range = (week_year("date") == year) & (week_of("date") <= weeks)
+    per_week = series.groupBy("state", "county", F.when(in_range, week_of("date")).alias("week")).agg(
         F.max(F.when(F.col("metric") == "cases", F.col("value"))).alias("c"),
         F.max(F.when(F.col("metric") == "deaths", F.col("value"))).alias("d"),
     )
-    grid = series.select("state", "county").distinct().withColumn(
-        "week", F.explode(F.sequence(F.lit(1), F.lit(weeks)))
+    per_county = per_week.groupBy("state", "county").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("week").isNotNull(), F.struct("week", F.struct("c", "d"))))
+        ).alias("m")
     )
-    return grid.join(per_week, ["state", "county", "week"], "left").select(
+    grid = per_county.select("state", "county", "m", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
+    v = F.element_at(F.col("m"), F.col("week"))
+    return grid.select(
         "state", "county", F.col("week").cast("int"),
-        F.greatest(F.coalesce("c", F.lit(0)), F.lit(0)).cast("long").alias("cases"),
-        F.greatest(F.coalesce("d", F.lit(0)), F.lit(0)).cast("long").alias("deaths"),
+        F.greatest(F.coalesce(v["c"], F.lit(0)), F.lit(0)).cast("long").alias("cases"),
+        F.greatest(F.coalesce(v["d"], F.lit(0)), F.lit(0)).cast("long").alias("deaths"),
     )
 
 
@@ -190,7 +193,8 @@ def county_week_targets(spark: SparkSession, data_dir: str, weeks: int = 52) ->
     code without a match gets 0 for every week.
     """
     t = Tables(spark, data_dir)
-    weekly = weekly_rollup(flatten_timelines(t.timelines), weeks=weeks)
+    # Counties x weeks rows (a fixed-size table): materialised once for its two uses.
+    weekly = cut_lineage(weekly_rollup(flatten_timelines(t.timelines), weeks=weeks))
     idx = county_index(t.county)
     rows = t.county.select(pad_fips("fips").alias("fips"), "state", _loose_key(F.col("county_name")).alias("_k"))
     tl = weekly.select("state", "county").distinct().withColumn("_k", _loose_key(F.col("county")))
