@@ -3,8 +3,10 @@
 A global ``row_number()`` over an unpartitioned window runs in one task.
 :func:`dense_index` instead range-partitions the rows on their ordering key,
 numbers rows inside each partition, and adds offsets computed from
-per-partition counts. The only large shuffle is the range exchange; the
-count table holds one row per (partition, group) and is broadcast back.
+per-partition counts. The only large shuffle is the range exchange. The
+offset table holds one row per (partition, group), at most partitions +
+groups rows because each group spans a contiguous run of partitions; it is
+broadcast back when it is known to be small and shuffle-joined otherwise.
 The numbered partitions are checkpointed once, because range bounds come
 from a sample and a second evaluation could cut the partitions elsewhere.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from countypulse.session import cut_lineage
 
 _POSITION_BITS = 33  # monotonically_increasing_id(): partition id above, record number below
+BROADCAST_ROWS = 1_000_000  # largest offset table sent whole to every task
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
@@ -58,8 +61,12 @@ def dense_index(
     )
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # Without groups the table has one row per partition. With groups its size
+    # depends on the data, so it is counted (a scan of the checkpoint) first.
+    if not by or offsets.count() <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     return (
-        ranged.join(F.broadcast(offsets), ["_pid", *by])
+        ranged.join(offsets, ["_pid", *by])
         .withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("long"))
         .drop("_mid", "_pid", "_pos", "_off", "_first")
     )
