@@ -184,26 +184,37 @@ def _loose_key(c) -> F.Column:
     return name_key(F.regexp_replace(c, "'", ""), trim=True)
 
 
-def county_week_targets(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
-    """Weekly case and death targets per county-index row, weeks 1-52 of 2020.
+def weekly_cases_by_fips(county: DataFrame, timelines: DataFrame, weeks: int = 52) -> DataFrame:
+    """Weekly maximum cumulative cases and deaths per padded FIPS code, weeks 1-``weeks`` of 2020.
 
     Crosswalk rows match timeline counties of the same state by name
-    (ignoring case, accents, apostrophes and surrounding spaces). A code's
-    targets add up over the distinct timeline counties its rows match; a
-    code without a match gets 0 for every week.
+    (ignoring case, accents, apostrophes and surrounding spaces); a code's
+    values add up over the distinct timeline counties its rows match. Codes
+    without a match are absent. Result: ``fips, week, cases, deaths``.
     """
-    t = Tables(spark, data_dir)
     # Counties x weeks rows (a fixed-size table): materialised once for its two uses.
-    weekly = cut_lineage(weekly_rollup(flatten_timelines(t.timelines), weeks=weeks))
-    idx = county_index(t.county)
-    rows = t.county.select(pad_fips("fips").alias("fips"), "state", _loose_key(F.col("county_name")).alias("_k"))
+    weekly = cut_lineage(weekly_rollup(flatten_timelines(timelines), weeks=weeks))
+    rows = county.select(pad_fips("fips").alias("fips"), "state", _loose_key(F.col("county_name")).alias("_k"))
     tl = weekly.select("state", "county").distinct().withColumn("_k", _loose_key(F.col("county")))
     matches = rows.join(tl, ["state", "_k"]).select("fips", "state", "county").distinct()
-    per = (
+    return (
         matches.join(weekly, ["state", "county"])
         .groupBy("fips", "week")
         .agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
     )
+
+
+def county_week_targets(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
+    """Weekly case and death targets per county-index row, weeks 1-52 of 2020.
+
+    Crosswalk rows match timeline counties of the same state by name
+    (ignoring case, accents, apostrophes and surrounding spaces). A code's
+    targets add up over the distinct timeline counties its rows match; a
+    code without a match gets 0 for every week.
+    """
+    t = Tables(spark, data_dir)
+    per = weekly_cases_by_fips(t.county, t.timelines, weeks)
+    idx = county_index(t.county)
     grid = idx.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
     return grid.join(per, ["fips", "week"], "left").select(
         "row", "fips", F.col("week").cast("int"),
