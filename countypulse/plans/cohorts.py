@@ -161,29 +161,35 @@ SELECT resident_id, activity_id, community_id FROM clinks ORDER BY 1, 2
 def collection_stats(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Per week of ``year``: cohorts searched with posts, residents found, comments read, links found.
 
-    Each capped search runs once: its kept records (at most ``cap`` per
-    cohort and week, so bounded) are checkpointed and every count is taken
-    from them.
+    Each capped search is read by one aggregation. Post search: distinct
+    (author, community) residents per cohort, then cohorts and their sum per
+    week (a community belongs to one cohort, so the sum counts each resident
+    once). Comment search: kept comments per author and week, joined to the
+    author's number of weekly resident rows, since every kept comment links
+    to each of them.
     """
     t = Tables(spark, data_dir)
-    posts = cut_lineage(
-        cohort_posts(t.activity, t.community).filter(F.col("year") == year)
-        .select("cohort_id", "year", "week", "author_id", "aid", "cid")
+    posts = cohort_posts(t.activity, t.community).filter(F.col("year") == year)
+    per_cohort = posts.groupBy("year", "week", "cohort_id").agg(
+        F.countDistinct(F.when(F.col("author_id").isNotNull(), F.struct("aid", "cid"))).alias("residents")
     )
-    cohorts = posts.groupBy("year", "week").agg(F.countDistinct("cohort_id").alias("cohorts"))
-    found = (
-        posts.filter(F.col("author_id").isNotNull())
-        .select("aid", "cid", "year", "week").distinct()
-        .groupBy("year", "week").agg(F.count(F.lit(1)).alias("residents"))
+    searched = per_cohort.groupBy("year", "week").agg(
+        F.count(F.lit(1)).alias("cohorts"), F.sum("residents").alias("residents")
     )
-    kept = cut_lineage(cohort_comment_search(t.activity, t.residents).filter(F.col("year") == year))
-    comments = kept.groupBy("year", "week").agg(F.count(F.lit(1)).alias("comments"))
-    links = (
-        links_from_kept(kept, t.residents)
-        .groupBy("year", "week").agg(F.count(F.lit(1)).alias("links"))
+    kept = cohort_comment_search(t.activity, t.residents).filter(F.col("year") == year)
+    per_author = kept.groupBy("year", "week", "author_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = (
+        t.residents.filter((F.col("grain") == "week") & (F.col("year") == year))
+        .groupBy("author_id", "year", F.col("period").alias("week"))
+        .agg(F.count(F.lit(1)).alias("_r"))
+    )
+    read = (
+        per_author.join(rows, ["author_id", "year", "week"], "left")
+        .groupBy("year", "week")
+        .agg(F.sum("_n").alias("comments"), F.sum(F.col("_n") * F.coalesce("_r", F.lit(0))).alias("links"))
     )
     keys = ["year", "week"]
-    out = cohorts.join(found, keys, "full").join(comments, keys, "full").join(links, keys, "full")
+    out = searched.join(read, keys, "full")
     cols = ["cohorts", "residents", "comments", "links"]
     return out.select(
         F.col("year").cast("int"), F.col("week").cast("int"),
