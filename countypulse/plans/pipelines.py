@@ -41,11 +41,11 @@ def yearly_homes(activity: DataFrame, community: DataFrame, directory: DataFrame
     )
     listed = resolve_ids(directory, community).groupBy("community_id").agg(F.min("position").alias("position"))
     sampled = comments.join(listed, "community_id")
-    first = sampled.groupBy("author_id").agg(F.min("year").alias("home_year"))
-    homes = (
-        sampled.join(first, "author_id").filter(F.col("year") == F.col("home_year"))
-        .groupBy("author_id", "home_year")
-        .agg(F.min_by("community_id", "position").alias("home_id"))
+    # One aggregation per author: the smallest (year, position, id) is the
+    # earliest sampled year's first directory community (ties: lowest id).
+    first = F.min(F.struct("year", "position", "community_id"))
+    homes = sampled.groupBy("author_id").agg(first.alias("_h")).select(
+        "author_id", F.col("_h.year").alias("home_year"), F.col("_h.community_id").alias("home_id")
     )
     return comments, homes
 
@@ -81,7 +81,7 @@ listed AS (
 sampled AS (SELECT cm.*, listed.position FROM cm JOIN listed USING (community_id)),
 firsts AS (SELECT author_id, min(year) AS home_year FROM sampled GROUP BY 1),
 homes AS (
-  SELECT s.author_id, f.home_year, arg_min(s.community_id, s.position) AS home_id
+  SELECT s.author_id, f.home_year, arg_min(s.community_id, (s.position, s.community_id)) AS home_id
   FROM sampled s JOIN firsts f ON f.author_id = s.author_id AND s.year = f.home_year
   GROUP BY 1, 2
 )
