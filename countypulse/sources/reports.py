@@ -159,7 +159,11 @@ def flatten_timelines(timelines: DataFrame) -> DataFrame:
     exploded separately, since they may hold different dates. A county
     repeated within a state keeps the larger value per metric and date.
     """
-    el = latest_fetch(timelines).select(
+    # One row per state, each a large payload: spread them over the cluster's
+    # cores by state so no single task parses every state (a fixed partition
+    # count, which adaptive execution keeps rather than merging small rows).
+    cores = timelines.sparkSession.sparkContext.defaultParallelism
+    el = latest_fetch(timelines).repartition(cores, "state").select(
         "state", F.explode(F.from_json("payload", TIMELINE_SCHEMA)).alias("e")
     )
     metrics = el.select(
