@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from countypulse.session import cut_lineage
 
 _POSITION_BITS = 33  # monotonically_increasing_id(): partition id above, record number below
-BROADCAST_ROWS = 1_000_000  # largest offset table sent whole to every task
+BROADCAST_ROWS = 200_000  # largest offset table sent whole to every task (about 10 MB)
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
