@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countypulse.functions.columns import pad_fips, strip_prefix
@@ -20,6 +20,7 @@ from countypulse.functions.periods import utc_date
 from countypulse.operators.merge import append_with_ids
 from countypulse.plans.collection import local_communities, records
 from countypulse.session import cut_lineage
+from countypulse.sources.activity import earliest_copies
 from countypulse.sources.tables import SCHEMAS, Tables
 
 # ---------------------------------------------------------------- activity ingest
@@ -44,14 +45,6 @@ def split_activity(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
-def earliest_copies(rows: DataFrame) -> DataFrame:
-    """One row per activity_id: the earliest-retrieved copy."""
-    w = Window.partitionBy("activity_id").orderBy(
-        F.col("retrieved_at").asc_nulls_last(), F.col("author_id").desc_nulls_last()
-    )
-    return rows.withColumn("_c", F.row_number().over(w)).filter("_c = 1").drop("_c")
-
-
 def clean_activity(raw: DataFrame) -> DataFrame:
     """Valid records, one per id, with prefix-free ids, the UTC date and the fetch time."""
     valid, _ = split_activity(raw)

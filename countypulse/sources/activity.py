@@ -9,29 +9,45 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countypulse.functions.columns import strip_prefix
 from countypulse.functions.periods import utc_date, week_of, week_year
 
 
-def distinct_records(activity: DataFrame) -> DataFrame:
-    """One row per ``activity_id``: its earliest-retrieved copy.
+def copy_rank() -> Column:
+    """How copies of one record rank, greatest first.
 
-    A hash shuffle on the record id (ids are near-unique, so no skew) and a
-    per-id rank; Catalyst prunes the columns later steps do not read.
+    The earliest-retrieved copy wins; among those, one with an author id
+    (the greatest), then the record's own time, kind and community break any
+    remaining tie, so every column of the result comes from the same copy.
     """
-    w = Window.partitionBy("activity_id").orderBy(
-        F.col("retrieved_at").asc_nulls_last(), F.col("author_id").desc_nulls_last()
-    )
-    return (
-        activity.withColumn("_copy", F.row_number().over(w))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
+    return F.struct(
+        F.col("retrieved_at").isNotNull(), -F.unix_micros("retrieved_at"),
+        F.col("author_id").isNotNull(), F.col("author_id"),
+        F.col("ts"), F.col("kind"), F.col("community_id"),
     )
 
 
+def earliest_copies(rows: DataFrame, key: str = "activity_id") -> DataFrame:
+    """One row per ``key``: the copy that :func:`copy_rank` ranks first.
+
+    An aggregation, not a window: each map task first keeps one copy per id,
+    so an id copied into a third of all rows still sends one row per task
+    into the shuffle. One ``max_by`` per column lets Catalyst drop the
+    columns later steps do not read, down to the Parquet scan.
+    """
+    rank = copy_rank()
+    picked = rows.groupBy(key).agg(*[F.max_by(c, rank).alias(c) for c in rows.columns if c != key])
+    return picked.select(*rows.columns)
+
+
+def distinct_records(activity: DataFrame) -> DataFrame:
+    """One row per ``activity_id``: its earliest-retrieved copy."""
+    return earliest_copies(activity)
+
+
 def with_periods(records: DataFrame) -> DataFrame:
     """Add the UTC ``date``, the collection ``year``/``week`` and the ``day`` of year."""
     return (

@@ -23,7 +23,7 @@ ranges its own ids fall in.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +31,7 @@ from countypulse.functions.columns import strip_prefix
 from countypulse.functions.periods import utc_date, week_of, week_year
 from countypulse.plans.collection import local_communities
 from countypulse.session import cut_lineage
+from countypulse.sources.activity import earliest_copies
 from countypulse.sources.tables import SCHEMAS
 
 RESIDENT_KEY = ["author_id", "home_id", "year", "week"]
@@ -69,10 +70,7 @@ def first_copies(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     spark = batch.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     recs = _with_week(batch).withColumn("bucket", F.floor(F.col("activity_id") / ID_BUCKET).cast("long"))
-    w = Window.partitionBy("activity_id").orderBy(
-        F.col("retrieved_at").asc_nulls_last(), F.col("author_id").desc_nulls_last()
-    )
-    recs = recs.withColumn("_c", F.row_number().over(w)).filter("_c = 1").drop("_c")
+    recs = earliest_copies(recs)
     seen = _table_or_none(spark, seen_path)
     if seen is not None:
         buckets = [r.bucket for r in recs.select("bucket").distinct().collect()]

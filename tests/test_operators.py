@@ -93,3 +93,35 @@ def test_set_operations_treat_nulls_as_equal(spark):
     assert once == [("c", "2"), ("c", "3"), ("d", None)]
     added = sorted(tuple(r) for r in new_rows(old, new, ["k", "v"]).collect())
     assert added == [("c", "3"), ("d", None)]
+
+
+def test_earliest_copies_brute_force(spark):
+    import datetime as dt
+
+    from countypulse.sources.activity import earliest_copies
+
+    rnd = random.Random(11)
+    base = dt.datetime(2020, 3, 1)
+    rows = []
+    # Made-up records: id 7 is copied into a third of the rows; copies differ in
+    # fetch time (some missing), author id (some deleted) and community.
+    for i in range(600):
+        rid = 7 if i % 3 == 0 else rnd.randrange(1, 60)
+        fetched = None if rnd.random() < 0.05 else base + dt.timedelta(hours=rnd.randrange(5))
+        author = None if rnd.random() < 0.3 else f"t2_a{rnd.randrange(4)}"
+        rows.append((rid, "comment", base, fetched, author, f"t5_c{rnd.randrange(3)}"))
+    df = spark.createDataFrame(
+        rows, "activity_id long, kind string, ts timestamp, retrieved_at timestamp, author_id string, community_id string"
+    )
+    got = {r.activity_id: tuple(r) for r in earliest_copies(df).collect()}
+
+    def key(r):
+        fetched, author = r[3], r[4]
+        return (fetched is not None, -(fetched - base).total_seconds() if fetched else 0,
+                author is not None, author or "", r[5])
+
+    want = {}
+    for r in rows:
+        if r[0] not in want or key(r) > key(want[r[0]]):
+            want[r[0]] = r
+    assert got == want
