@@ -9,38 +9,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countypulse.functions.columns import strip_prefix
 from countypulse.functions.periods import utc_date, week_of, week_year
 
 
-def copy_rank() -> Column:
-    """How copies of one record rank, greatest first.
+def copy_order() -> list[Column]:
+    """How copies of one record rank, first wins.
 
-    The earliest-retrieved copy wins; among those, one with an author id
-    (the greatest), then the record's own time, kind and community break any
-    remaining tie, so every column of the result comes from the same copy.
+    The earliest-retrieved copy; among those, one with an author id (the
+    greatest); then the record's own time, kind and community break any
+    remaining tie, so the choice does not depend on the order rows arrive in.
     """
-    return F.struct(
-        F.col("retrieved_at").isNotNull(), -F.unix_micros("retrieved_at"),
-        F.col("author_id").isNotNull(), F.col("author_id"),
-        F.col("ts"), F.col("kind"), F.col("community_id"),
-    )
+    return [
+        F.col("retrieved_at").asc_nulls_last(), F.col("author_id").desc_nulls_last(),
+        F.col("ts").asc_nulls_last(), F.col("kind").asc_nulls_last(), F.col("community_id").asc_nulls_last(),
+    ]
 
 
 def earliest_copies(rows: DataFrame, key: str = "activity_id") -> DataFrame:
-    """One row per ``key``: the copy that :func:`copy_rank` ranks first.
+    """One row per ``key``: the copy that :func:`copy_order` ranks first.
 
-    An aggregation, not a window: each map task first keeps one copy per id,
-    so an id copied into a third of all rows still sends one row per task
-    into the shuffle. One ``max_by`` per column lets Catalyst drop the
-    columns later steps do not read, down to the Parquet scan.
+    ``row_number() = 1`` over a window per id: Spark plans a partial
+    per-group limit before the shuffle, so each map task sends at most one
+    copy of an id, and an id copied into a third of all rows cannot land
+    whole in one task. Catalyst prunes the columns later steps do not read.
     """
-    rank = copy_rank()
-    picked = rows.groupBy(key).agg(*[F.max_by(c, rank).alias(c) for c in rows.columns if c != key])
-    return picked.select(*rows.columns)
+    w = Window.partitionBy(key).orderBy(*copy_order())
+    return rows.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def distinct_records(activity: DataFrame) -> DataFrame:

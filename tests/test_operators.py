@@ -115,13 +115,12 @@ def test_earliest_copies_brute_force(spark):
     )
     got = {r.activity_id: tuple(r) for r in earliest_copies(df).collect()}
 
-    def key(r):
-        fetched, author = r[3], r[4]
-        return (fetched is not None, -(fetched - base).total_seconds() if fetched else 0,
-                author is not None, author or "", r[5])
-
+    # Stable sorts, last key first: community ascending, author id descending
+    # (missing last), fetch time ascending (missing last); the first copy wins.
+    ordered = sorted(rows, key=lambda r: r[5])
+    ordered = sorted(ordered, key=lambda r: (r[4] is not None, r[4] or ""), reverse=True)
+    ordered = sorted(ordered, key=lambda r: (r[3] is None, r[3] or base))
     want = {}
-    for r in rows:
-        if r[0] not in want or key(r) > key(want[r[0]]):
-            want[r[0]] = r
+    for r in ordered:
+        want.setdefault(r[0], r)
     assert got == want
