@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,21 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+#: Byte-level vocabularies write visible Latin-1 characters as they are and number the other bytes from 256.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _SEEN)}
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBES = (" Thst", "the", " a", "ABCdef", " été", "Über", "ß", " ñandú", "don", "re")
+
+
+def _byte_text(piece: str) -> str:
+    return piece.encode().decode("latin-1").translate(_BYTE_CHARS)
+
+
+def _lower_text(piece: str) -> str:
+    return _byte_text(piece.strip(" ").lower())
+
+
 class TextEncoder:
     """Encodes text columns; control strings inside a text are ordinary text."""
 
@@ -51,6 +67,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.spell = next((f for f in (_byte_text, _lower_text) if all(self._merge(f(w)) == self._whole([w])[0] for w in _PROBES)), None)
         self.table = SpanTable(self._add, self._clear)
         self._clear()
 
@@ -58,8 +75,18 @@ class TextEncoder:
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
         self.starts, self.lengths, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
 
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merge(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
     def _add(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # A plain word is one unit to the tokenizer: where its spelling in the vocabulary
+        # is known, the merging step alone gives its ids and splitting it is not needed.
+        words = [self.spell is not None and _WORD.fullmatch(p) is not None for p in pieces]
+        rest = iter(self._whole([p for p, w in zip(pieces, words, strict=True) if not w]))
+        found = [self._merge(self.spell(p)) if w else next(rest) for p, w in zip(pieces, words, strict=True)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))
         while self.used + len(ids) > len(self.ids):
