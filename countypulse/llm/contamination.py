@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countypulse.llm.arrays import LOWER, WORD_BYTES
+from countypulse.llm.shared import id_schema
 
 WINDOW = 10
 _PLAIN = bytes(np.where(WORD_BYTES, LOWER, 32).astype(np.uint8))
@@ -102,7 +103,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, t) for c, t in zip(out, types, strict=True))], ["id", "n_words", "n_hit", "items", "spans"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(scan, f"id {docs.schema[id_col].dataType.simpleString()}, {RESULT}").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(scan, id_schema(docs, id_col, RESULT)).withColumnRenamed("id", id_col)
 
 
 _built: dict[str, ahocorasick.Automaton] = {}

@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from countypulse.llm.arrays import mix, shingles
 from countypulse.llm.components import connected_components
 from countypulse.llm.prob_minhash import band_keys, signatures
-from countypulse.llm.shared import stored
+from countypulse.llm.shared import id_schema, stored
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: 20 bands of 6 registers find a pair of similarity 0.8 with a chance of 99.8 %.
@@ -87,9 +87,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     row without an id joins a class only through equal shingles. An empty table
     gives no rows. Other columns are not read.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketched = stored(rows.mapInArrow(_sketches, f"id {kind}, node binary, bands array<bigint>"), "sketches")
+    sketched = stored(rows.mapInArrow(_sketches, id_schema(docs, id_col, "node binary, bands array<bigint>")), "sketches")
     nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min_by(F.struct("id", "bands"), "id").alias("one"), F.count("*").alias("n"))
     nodes = stored(nodes.select("node", "n", "one.id", "one.bands"), "nodes")
     links = _links(rows, nodes, similarity)

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countypulse.llm.shared import id_schema
+
 KINDS = ("email", "ip", "card", "phone", "iban")
 #: Words near a span that speak for its kind.
 CONTEXT = {
@@ -107,7 +109,7 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.7, id_col: str = "d
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, pa.list_(span))], ["id", "spans"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, spans array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+    schema = id_schema(docs, id_col, "spans array<struct<kind:string,start:bigint,end:bigint,score:double>>")
     return rows.mapInArrow(search, schema).withColumnRenamed("id", id_col)
 
 

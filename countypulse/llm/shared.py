@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from countypulse.session import ensure_checkpoint_dir
 
@@ -23,3 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def id_schema(df: DataFrame, id_col: str, others: str) -> T.StructType:
+    """Schema of a result that hands ``id_col`` of ``df`` through as ``id``, whatever its type."""
+    return T.StructType([T.StructField("id", df.schema[id_col].dataType), *T.StructType.fromDDL(others).fields])

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countypulse.llm.shared import id_schema
+
 #: Verdict, host and path of every rule. A path is a prefix and may end within a segment.
 RULES = (
     ("allow", "org", "/"),
@@ -100,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Sequence[str]] = RULES, default
             yield pa.RecordBatch.from_arrays([*batch.columns, rule, verdict], [*batch.schema.names, "rule", "verdict"])
 
     rows = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    schema = f"id {pages.schema[id_col].dataType.simpleString()}, host string, path string, rule string, verdict string"
+    schema = id_schema(pages, id_col, "host string, path string, rule string, verdict string")
     return rows.mapInArrow(judge, schema).withColumnRenamed("id", id_col)
 
 
