@@ -3,9 +3,9 @@
 1. Each text gets a ProbMinHash signature, cut into bands, and a fingerprint of
    its shingles. Texts with equal fingerprints are one node from then on.
 2. Nodes that share a band are a bucket. Members are compared with the bucket's
-   first member only; those unlike it go on among themselves, with eight times as
-   many first members each round. A large group of copies thus costs one
-   comparison per member and not one per pair.
+   first member only. Those unlike it and not yet connected otherwise go on among
+   themselves, with eight times as many first members each round. A large group of
+   copies thus costs one comparison per member and not one per pair.
 3. A comparison counts all shingles of both texts, and links them if it holds.
 4. Linked nodes form classes.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -107,31 +107,43 @@ def _links(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     buckets = nodes.where("id IS NOT NULL").select("node", "id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     buckets = stored(buckets.join(shared, "band"), "buckets")
-    texts = rows.join(buckets.select("id").distinct(), "id", "left_semi")
+    texts = rows.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = stored(texts.mapInArrow(_shingle_sets, "node binary, members binary").dropDuplicates(["node"]), "shingles")
 
-    links, firsts = None, 1
+    first = buckets.groupBy("band").agg(F.min_by("node", F.struct("id", "node")).alias("first"))
+    similar, rest = _compare(buckets, first, sets, similarity)
+    # Members that are connected by now need no comparison with one another.
+    roots = connected_components(similar)
+    links, firsts = roots.select(F.col("node").alias("a"), F.col("root").alias("b")), 1
+    rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     while True:
-        if firsts == 1:
-            first = buckets.groupBy("band").agg(F.min_by("node", F.struct("id", "node")).alias("first"))
-            first = first.withColumn("rank", F.lit(1))
-        else:
-            ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")))
-            first = ranked.where(F.col("rank") <= firsts).select("band", F.col("node").alias("first"), "rank")
-        met = stored(buckets.join(first, "band").where("node != first").select("band", "node", "id", "first"), "met")
-        pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
-        x, y = (sets.select(F.col("node").alias(c), F.col("members").alias(m)) for c, m in (("a", "x"), ("b", "y")))
-        similar = stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a binary, b binary"), "links")
-        links = similar if links is None else links.union(similar)
-        # Who is like none of the first members, and none of them itself, goes on.
-        either = similar.union(similar.select("b", "a")).toDF("node", "first")
-        done = met.join(either, ["node", "first"], "left_semi").select("band", "node").union(first.select("band", "first"))
-        rest = buckets.join(done.distinct(), ["band", "node"], "left_anti")
-        many = rest.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
-        buckets = stored(rest.join(many, "band"), "buckets")
+        mixed = rest.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
+        buckets = stored(rest.join(mixed, "band"), "buckets")
         if buckets.isEmpty():
             return links
         firsts *= 8
+        ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")))
+        first = ranked.where(F.col("rank") <= firsts).select("band", F.col("node").alias("first"), F.col("root").alias("first_root"))
+        similar, rest = _compare(buckets, first, sets, similarity, F.col("root") != F.col("first_root"))
+        links = links.union(similar)
+
+
+def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, where: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Compare all members of each bucket with its first ones.
+
+    Returns the similar pairs, and the members that are like none of the first
+    ones and none of them themselves.
+    """
+    meeting = F.col("node") != F.col("first")
+    met = buckets.join(first, "band").where(meeting if where is None else meeting & where).select("band", "node", "first")
+    met = stored(met, "met")
+    pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+    x, y = (sets.select(F.col("node").alias(c), F.col("members").alias(m)) for c, m in (("a", "x"), ("b", "y")))
+    similar = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a binary, b binary")
+    similar = stored(similar, "links")
+    either = similar.union(similar.select("b", "a")).toDF("node", "first")
+    done = met.join(either, ["node", "first"], "left_semi").select("band", "node").union(first.select("band", "first"))
+    return similar, buckets.join(done.distinct(), ["band", "node"], "left_anti")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
