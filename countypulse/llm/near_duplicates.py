@@ -6,7 +6,8 @@
    first member only. Those unlike it and not yet connected otherwise go on among
    themselves, with eight times as many first members each round. A large group of
    copies thus costs one comparison per member and not one per pair.
-3. A comparison counts all shingles of both texts, and links them if it holds.
+3. A comparison looks at the signatures first; where they leave room for the
+   similarity, all shingles of both texts are counted, which decides the link.
 4. Linked nodes form classes.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql.window import Window
 
 from countypulse.llm.arrays import mix, shingles
 from countypulse.llm.components import connected_components
-from countypulse.llm.prob_minhash import band_keys, signatures
+from countypulse.llm.prob_minhash import band_keys, may_be_similar, packed, signatures
 from countypulse.llm.shared import id_schema, stored
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -45,10 +46,10 @@ def _fingerprints(keys: np.ndarray, counts: np.ndarray, rows: int) -> list[bytes
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, n, keys, counts in shingles(batch.column("text"), SHINGLE):
-            bands = band_keys(signatures(keys, counts, n, BANDS * BAND_SIZE), BANDS)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel()))
+            signature = signatures(keys, counts, n, BANDS * BAND_SIZE)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel())) for x in (band_keys(signature, BANDS), packed(signature))]
             nodes = pa.array(_fingerprints(keys, counts, n), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, n), nodes, lists], ["id", "node", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, n), nodes, *lists], ["id", "node", "bands", "bits"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,9 +89,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     gives no rows. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketched = stored(rows.mapInArrow(_sketches, id_schema(docs, id_col, "node binary, bands array<bigint>")), "sketches")
-    nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min_by(F.struct("id", "bands"), "id").alias("one"), F.count("*").alias("n"))
-    nodes = stored(nodes.select("node", "n", "one.id", "one.bands"), "nodes")
+    sketched = stored(rows.mapInArrow(_sketches, id_schema(docs, id_col, "node binary, bands array<bigint>, bits array<bigint>")), "sketches")
+    nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min_by(F.struct("id", "bands", "bits"), "id").alias("one"), F.count("*").alias("n"))
+    nodes = stored(nodes.select("node", "n", "one.id", "one.bands", "one.bits"), "nodes")
     links = _links(rows, nodes, similarity)
     roots = connected_components(links)
 
@@ -104,13 +105,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
 
 def _links(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Pairs of similar nodes that connect every class."""
-    buckets = nodes.where("id IS NOT NULL").select("node", "id", F.explode("bands").alias("band"))
+    buckets = nodes.where("id IS NOT NULL").select("node", "id", "bits", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     buckets = stored(buckets.join(shared, "band"), "buckets")
     texts = rows.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = stored(texts.mapInArrow(_shingle_sets, "node binary, members binary").dropDuplicates(["node"]), "shingles")
 
-    first = buckets.groupBy("band").agg(F.min_by("node", F.struct("id", "node")).alias("first"))
+    first = buckets.groupBy("band").agg(F.min_by(F.struct("node", "bits"), F.struct("id", "node")).alias("one"))
+    first = first.select("band", F.col("one.node").alias("first"), F.col("one.bits").alias("first_bits"))
     similar, rest = _compare(buckets, first, sets, similarity)
     # Members that are connected by now need no comparison with one another.
     roots = connected_components(similar)
@@ -123,7 +125,7 @@ def _links(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
             return links
         firsts *= 8
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")))
-        first = ranked.where(F.col("rank") <= firsts).select("band", F.col("node").alias("first"), F.col("root").alias("first_root"))
+        first = ranked.where(F.col("rank") <= firsts).select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"))
         similar, rest = _compare(buckets, first, sets, similarity, F.col("root") != F.col("first_root"))
         links = links.union(similar)
 
@@ -134,7 +136,7 @@ def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity:
     Returns the similar pairs, and the members that are like none of the first
     ones and none of them themselves.
     """
-    meeting = F.col("node") != F.col("first")
+    meeting = (F.col("node") != F.col("first")) & may_be_similar(F.col("bits"), F.col("first_bits"), BANDS * BAND_SIZE, similarity)
     met = buckets.join(first, "band").where(meeting if where is None else meeting & where).select("band", "node", "first")
     met = stored(met, "met")
     pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()

@@ -10,6 +10,8 @@ need one or two arrivals.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from countypulse.llm.arrays import mix
 
@@ -43,6 +45,32 @@ def signatures(keys: np.ndarray, counts: np.ndarray, rows: int, registers: int)
     return (state & _LOW).astype(np.uint32).reshape(rows, registers)
 
 
+def packed(signature: np.ndarray) -> np.ndarray:
+    """The last four bits of every register, sixteen to a 64-bit number; the last number is filled with zeros."""
+    rows, registers = signature.shape
+    bits = np.zeros((rows, -(-registers // 16) * 16), np.uint64)
+    bits[:, :registers] = signature & np.uint32(15)
+    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
+    return (bits.reshape(rows, -1, 16) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def may_be_similar(x: Column, y: Column, registers: int, similarity: float) -> Column:
+    """Whether two packed signatures leave room for a similarity.
+
+    Registers of unlike shingles still agree in four bits once in sixteen times.
+    The limit lies 3.5 standard deviations above the expected number of differences.
+    """
+    share = (1 - similarity) * 15 / 16
+    limit = registers * share + 3.5 * (registers * share * (1 - share)) ** 0.5
+    unlike = []
+    for k in range(-(-registers // 16)):
+        bits = F.get(x, F.lit(k)).bitwiseXOR(F.get(y, F.lit(k)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        unlike.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
+    return sum(unlike[1:], unlike[0]) <= limit
+
+
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key per row and band; rows share it if they agree in all registers of the band."""
     parts = signature.reshape(len(signature), bands, -1).astype(np.uint64)
