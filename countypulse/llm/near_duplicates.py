@@ -92,8 +92,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     sketched = stored(rows.mapInArrow(_sketches, id_schema(docs, id_col, "node binary, bands array<bigint>, bits array<bigint>")), "sketches")
     nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min_by(F.struct("id", "bands", "bits"), "id").alias("one"), F.count("*").alias("n"))
     nodes = stored(nodes.select("node", "n", "one.id", "one.bands", "one.bits"), "nodes")
-    links = _links(rows, nodes, similarity)
-    roots = connected_components(links)
+    roots = _roots(rows, nodes, similarity)
 
     rooted = nodes.select("node", "id", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size")).where("class_size > 1")
@@ -103,8 +102,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     )
 
 
-def _links(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of similar nodes that connect every class."""
+def _roots(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Map every node that is linked to a smaller one to the smallest of its class."""
     buckets = nodes.where("id IS NOT NULL").select("node", "id", "bits", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     buckets = stored(buckets.join(shared, "band"), "buckets")
@@ -113,33 +112,39 @@ def _links(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
     first = buckets.groupBy("band").agg(F.min_by(F.struct("node", "bits"), F.struct("id", "node")).alias("one"))
     first = first.select("band", F.col("one.node").alias("first"), F.col("one.bits").alias("first_bits"))
-    similar, rest = _compare(buckets, first, sets, similarity)
-    # Members that are connected by now need no comparison with one another.
-    roots = connected_components(similar)
-    links, firsts = roots.select(F.col("node").alias("a"), F.col("root").alias("b")), 1
-    rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known: list[DataFrame] = []
+    similar, rest = _compare(buckets, first, sets, similarity, known)
+    firsts = 1
     while True:
+        # Members that are connected by now need no comparison with one another.
+        roots = connected_components(similar)
+        rest = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = rest.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
         buckets = stored(rest.join(mixed, "band"), "buckets")
         if buckets.isEmpty():
-            return links
+            return roots
         firsts *= 8
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")))
         first = ranked.where(F.col("rank") <= firsts).select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"))
-        similar, rest = _compare(buckets, first, sets, similarity, F.col("root") != F.col("first_root"))
-        links = links.union(similar)
+        similar, rest = _compare(buckets, first, sets, similarity, known, F.col("root") != F.col("first_root"))
+        similar = roots.toDF("a", "b").union(similar)
 
 
-def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, where: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, known: list[DataFrame], where: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Compare all members of each bucket with its first ones.
 
-    Returns the similar pairs, and the members that are like none of the first
+    Pairs in ``known`` were compared before and are not compared again; this
+    round's are added to it. Returns the similar pairs, and the members that are like none of the first
     ones and none of them themselves.
     """
     meeting = (F.col("node") != F.col("first")) & may_be_similar(F.col("bits"), F.col("first_bits"), BANDS * BAND_SIZE, similarity)
     met = buckets.join(first, "band").where(meeting if where is None else meeting & where).select("band", "node", "first")
     met = stored(met, "met")
     pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+    for earlier in known:
+        pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+    pairs = stored(pairs, "pairs")
+    known.append(pairs)
     x, y = (sets.select(F.col("node").alias(c), F.col("members").alias(m)) for c, m in (("a", "x"), ("b", "y")))
     similar = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a binary, b binary")
     similar = stored(similar, "links")
