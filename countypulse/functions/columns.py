@@ -48,7 +48,7 @@ def clean_county_name(c: ColumnOrName) -> Column:
 def url_slug(c: ColumnOrName) -> Column:
     """Last non-empty path segment of a forum url such as ``/r/name/``."""
     parts = F.filter(F.split(_col(c), "/"), lambda s: s != F.lit(""))
-    return F.element_at(parts, -1)
+    return F.try_element_at(parts, F.lit(-1))
 
 
 def name_key(c: ColumnOrName, trim: bool = False) -> Column:
@@ -103,4 +103,4 @@ def first_hit(response_json: ColumnOrName) -> Column:
 
 def admin_name(response_xml: ColumnOrName) -> Column:
     """``adminName2`` (the county) of a stored XML place response; null when absent."""
-    return F.xpath_string(_col(response_xml), F.lit("/geoname/adminName2")).alias("admin_name")
+    return F.nullif(F.xpath_string(_col(response_xml), F.lit("/geoname/adminName2")), F.lit("")).alias("admin_name")

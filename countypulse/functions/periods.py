@@ -45,10 +45,10 @@ def week_of(d: ColumnOrName) -> Column:
 
 
 def week_of_in(d: ColumnOrName, year: int) -> Column:
-    """Week of ``d`` counted from ``year``'s first Wednesday; null before it."""
+    """Week of ``d`` counted from ``year``'s first Wednesday; null outside that year's weeks."""
     d = _col(d)
     n = F.datediff(d, first_wednesday(F.lit(year)))
-    return F.when(n >= 0, (F.floor(n / 7) + 1).cast("int"))
+    return F.when(week_year(d) == year, (F.floor(n / 7) + 1).cast("int"))
 
 
 def day_of_year(d: ColumnOrName) -> Column:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from countypulse.session import cut_lineage
 
 _POSITION_BITS = 33  # monotonically_increasing_id(): partition id above, record number below
-BROADCAST_ROWS = 200_000  # largest offset table sent whole to every task (about 10 MB)
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
@@ -61,10 +60,6 @@ def dense_index(
     )
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # Without groups the table has one row per partition. With groups its size
-    # depends on the data, so it is counted (a scan of the checkpoint) first.
-    if not by or offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     return (
         ranged.join(offsets, ["_pid", *by])
         .withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("long"))

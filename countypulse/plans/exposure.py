@@ -42,7 +42,7 @@ def rising_weeks(per_fips: DataFrame) -> DataFrame:
     )
 
 
-def county_rising(county: DataFrame, timelines: DataFrame, weeks: int = 52) -> DataFrame:
+def county_rising(county: DataFrame, timelines: DataFrame, weeks: int = 53) -> DataFrame:
     """``county_id, week, rising`` for every county row whose code has a case series."""
     rising = rising_weeks(weekly_cases_by_fips(county, timelines, weeks))
     ids = county.select("county_id", pad_fips("fips").alias("fips")).filter(F.col("fips").isNotNull())
@@ -56,7 +56,7 @@ def exposure(
     county: DataFrame,
     timelines: DataFrame,
     year: int = 2020,
-    weeks: int = 52,
+    weeks: int = 53,
 ) -> DataFrame:
     """Per home county and week: away links, links into rising counties and their share.
 
@@ -87,13 +87,16 @@ def exposure(
     )
 
 
-def county_exposure_index(spark: SparkSession, data_dir: str, year: int = 2020, weeks: int = 52) -> DataFrame:
+def county_exposure_index(spark: SparkSession, data_dir: str, year: int = 2020, weeks: int = 53) -> DataFrame:
     """Share of each county's weekly away-from-home links that go to counties with rising cases."""
     t = Tables(spark, data_dir)
     return exposure(t.residents, t.links, t.community, t.county, t.timelines, year, weeks)
 
 
-COUNTY_EXPOSURE_INDEX_SQL = "WITH " + WEEKLY_ROLLUP_SQL + f""",
+# The weekly rollup stops after week 52; the panel year has a 53rd.
+WEEKLY_53_SQL = WEEKLY_ROLLUP_SQL.replace("2020-12-30", "2021-01-06").replace("range(1, 53)", "range(1, 54)")
+
+COUNTY_EXPOSURE_INDEX_SQL = "WITH " + WEEKLY_53_SQL + f""",
 crow AS (SELECT {PAD_SQL.format(x='fips')} AS fips, state, {LOOSE_SQL.format(x='county_name')} AS k FROM county),
 tl AS (SELECT DISTINCT state, county, {LOOSE_SQL.format(x='county')} AS k FROM weekly),
 m AS (SELECT DISTINCT crow.fips, tl.state, tl.county FROM crow JOIN tl USING (state, k)),
@@ -126,7 +129,7 @@ SELECT counts.county_id::BIGINT AS county_id, counts.year::INTEGER AS year, coun
 FROM counts
 LEFT JOIN community v ON v.community_id = counts.community_id AND v.county_id IS NOT NULL
 LEFT JOIN county_rising cr ON cr.county_id = v.county_id AND cr.week = counts.week
-WHERE counts.year = 2020 AND counts.week <= 52
+WHERE counts.year = 2020 AND counts.week <= 53
 GROUP BY 1, 2, 3
 ORDER BY 1, 2, 3
 """

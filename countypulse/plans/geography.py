@@ -219,14 +219,8 @@ def assign_locations(
     first = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
     g = geocode(first, hits, places).withColumn("county_name", clean_county_name("county"))
     g = g.withColumn("_key", _loose_key(F.col("county_name")))
-    ids = (
-        g.filter(F.col("county_name").isNotNull())
-        .groupBy("state", "_key")
-        .agg(F.min(F.collate(F.col("county_name"), "UTF8_BINARY")).alias("_spelling"))
-    )
-    ids = dense_index(ids, ["state", "_spelling", "_key"], name="county_id").withColumn(
-        "county_id", F.col("county_id") + 1
-    ).drop("_spelling")
+    ids = g.filter(F.col("county_name").isNotNull()).groupBy("state", "_key").agg(F.count("*").alias("_n")).drop("_n")
+    ids = dense_index(ids, ["state", "_key"], name="county_id").withColumn("county_id", F.col("county_id") + 1)
     codes = (
         county.select("state", _loose_key(F.col("county_name")).alias("_key"),
                       pad_fips("fips").alias("fips"))
@@ -266,7 +260,7 @@ best AS (""", 1) + f"""
 ),
 g2 AS (SELECT *, {LOOSE_KEY_SQL.format(x='county_name')} AS k FROM g),
 ids AS (
-  SELECT state, k, row_number() OVER (ORDER BY state, min(county_name), k) AS county_id
+  SELECT state, k, row_number() OVER (ORDER BY state, k) AS county_id
   FROM g2 WHERE county_name IS NOT NULL GROUP BY 1, 2
 ),
 codes AS (

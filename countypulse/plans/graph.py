@@ -144,8 +144,9 @@ def temporal(
     """
     d = day_count(start, end)
     last_start = d - 1 if include_tail else d - 1 - window
-    starts = codes.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(max(last_start, -1)))))
-    starts = starts.filter(F.col("t") <= last_start)
+    if last_start < 0:
+        codes, last_start = codes.limit(0), 0
+    starts = codes.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(last_start))))
     fwd = (
         starts.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(window))))
         .filter(F.col("t") + F.col("k") <= d - 1)
@@ -493,5 +494,5 @@ ORDER BY 1, 2, 3
 
 def edge_endpoints(adjacency: DataFrame) -> DataFrame:
     """Distinct padded codes appearing at either end of the adjacency list: ``fips``."""
-    pairs = adjacent_pairs(adjacency)
-    return pairs.select("fips").unionByName(pairs.select(F.col("neighbor_fips").alias("fips"))).distinct()
+    ends = F.explode(F.array(pad_fips("fipscounty"), pad_fips("fipsneighbor"))).alias("fips")
+    return adjacency.select(ends).dropna().distinct()

@@ -72,11 +72,13 @@ FROM valid ORDER BY activity_id
 """
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -91,13 +93,12 @@ def ingest_increment(
     every id wins across increments. Loading the same batch again, or a
     table in several increments, gives the same table.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     valid, bad = split_activity(raw)
-    bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
+    bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
         quarantine_path
     )
     new = clean_activity(valid)
-    stored = _stored(spark, table_path)
+    stored = stored_table(spark, table_path)
     if stored is not None:
         hit_ids = new.select("activity_id").distinct()
         touched = (
@@ -110,7 +111,14 @@ def ingest_increment(
     else:
         merged = new
     merged = cut_lineage(merged)
-    merged.write.mode("overwrite").partitionBy("date").parquet(table_path)
+    # An earlier copy may carry another date. Dates that lose their last row that way
+    # get no new partition, so they are overwritten with an empty one.
+    emptied = []
+    if stored is not None:
+        emptied = [r.date for r in touched.join(merged.select("date").distinct(), "date", "left_anti").dropna().collect()]
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
+    for date in emptied:
+        merged.limit(0).drop("date").write.mode("overwrite").parquet(f"{table_path}/date={date}")
 
 
 # ---------------------------------------------------------------- snapshot load
@@ -262,9 +270,8 @@ ORDER BY ALL
 
 def write_yearly_link_merge(spark: SparkSession, data_dir: str, links_path: str) -> None:
     """Replace the yearly partition of a link table partitioned by grain with the merged rows."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged = cut_lineage(yearly_link_merge(spark, data_dir))
-    merged.write.mode("overwrite").partitionBy("grain").parquet(links_path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("grain").parquet(links_path)
 
 
 def new_weekly_residents(residents: DataFrame, activity: DataFrame, community: DataFrame) -> DataFrame:

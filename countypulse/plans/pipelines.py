@@ -17,7 +17,7 @@ from countypulse.functions.columns import pad_fips
 from countypulse.operators.ordering import dense_index
 from countypulse.plans.collection import daily_panel, panel_rows, records, weekly_panel
 from countypulse.plans.geography import resolve_ids
-from countypulse.plans.maintenance import new_communities
+from countypulse.plans.maintenance import new_communities, stored_table
 from countypulse.plans.series import county_index
 from countypulse.session import cut_lineage
 from countypulse.sources.tables import Tables
@@ -209,11 +209,16 @@ ORDER BY 1, 2, 3, 4
 # ---------------------------------------------------------------- weekly and daily panels
 
 
-def _surrogate_residents(rows: DataFrame, key: list[str], base: int = 0) -> DataFrame:
+def _surrogate_residents(rows: DataFrame, key: list[str], stored: DataFrame | None) -> DataFrame:
+    """Residents with ids: stored ones keep theirs, new ones are numbered after the largest."""
     residents = rows.select(*key).distinct()
-    return dense_index(residents, key, name="_i").withColumn(
-        "resident_id", (F.col("_i") + base + 1).cast("long")
-    ).drop("_i")
+    base, kept = 0, None
+    if stored is not None:
+        base = stored.agg(F.max("resident_id")).first()[0] or 0
+        kept = cut_lineage(stored.select(*key, "resident_id").join(residents, key, "left_semi"))
+        residents = residents.join(kept, key, "left_anti")
+    new = dense_index(residents, key, name="_i").withColumn("resident_id", (F.col("_i") + base + 1).cast("long")).drop("_i")
+    return new if kept is None else new.unionByName(kept)
 
 
 def write_weekly_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -221,40 +226,38 @@ def write_weekly_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
     Residents and links are partitioned by (year, week) and written with
     dynamic partition overwrite, so a rerun or a resumed run rewrites only
-    the weeks it computes. Resident ids follow the natural key order
-    (year, week, home, author) and are therefore stable across reruns.
+    the weeks it computes. Stored residents keep their ids; new ones continue
+    after the largest stored id in the order of (year, week, home, author).
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     t = Tables(spark, data_dir)
     rows = cut_lineage(weekly_panel(t.activity, t.community))
     key = ["year", "week", "home_id", "author_id"]
-    residents = _surrogate_residents(rows, key)
+    residents = _surrogate_residents(rows, key, stored_table(spark, f"{out_dir}/residents"))
     authors = rows.groupBy("author_id").agg(F.min("author").alias("author"))
     residents.join(authors, "author_id").select(
         "resident_id", "author_id", "author", "home_id", F.lit("week").alias("grain"), "year",
         F.col("week").alias("period"), F.lit(0).cast("long").alias("visits"), "week",
-    ).write.mode("overwrite").partitionBy("year", "week").parquet(f"{out_dir}/residents")
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "week").parquet(f"{out_dir}/residents")
     rows.filter(F.col("community_id").isNotNull()).join(residents, key).select(
         "resident_id", "community_id", F.lit("week").alias("grain"), "year",
         F.col("week").alias("period"), "week",
-    ).distinct().write.mode("overwrite").partitionBy("year", "week").parquet(f"{out_dir}/links")
+    ).distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "week").parquet(f"{out_dir}/links")
     new_communities(t.community, t.activity).write.mode("overwrite").parquet(f"{out_dir}/new_communities")
 
 
 def write_daily_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write daily residents with surrogate ids and their distinct links, by (year, day)."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     t = Tables(spark, data_dir)
     rows = cut_lineage(daily_panel(t.activity, t.community))
     key = ["year", "day", "home_id", "author_id"]
-    residents = _surrogate_residents(rows, key)
+    residents = _surrogate_residents(rows, key, stored_table(spark, f"{out_dir}/residents"))
     residents.select(
         "resident_id", "author_id", "home_id", F.lit("day").alias("grain"), "year",
         F.col("day").alias("period"), F.lit(0).cast("long").alias("visits"), "day",
-    ).write.mode("overwrite").partitionBy("year", "day").parquet(f"{out_dir}/residents")
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "day").parquet(f"{out_dir}/residents")
     rows.filter(F.col("community_id").isNotNull()).join(residents, key).select(
         "resident_id", "community_id", F.lit("day").alias("grain"), "year", F.col("day").alias("period"), "day",
-    ).distinct().write.mode("overwrite").partitionBy("year", "day").parquet(f"{out_dir}/links")
+    ).distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "day").parquet(f"{out_dir}/links")
 
 
 def _sql(text: str) -> str:

@@ -45,7 +45,7 @@ def refresh(
     activity: DataFrame,
     k: int = 50,
     cohort_size: int = 5,
-    cap: int = 500,
+    cap: int | None = None,
     policy: str = "least_visited",
     seed: int = 42,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -57,7 +57,9 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -68,7 +70,6 @@ def first_copies(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     batch rewrites the same index partitions and returns the same rows.
     """
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     recs = _with_week(batch).withColumn("bucket", F.floor(F.col("activity_id") / ID_BUCKET).cast("long"))
     recs = earliest_copies(recs)
     seen = _table_or_none(spark, seen_path)
@@ -77,7 +78,7 @@ def first_copies(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
         earlier = seen.filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id)).select("activity_id")
         recs = recs.join(earlier, "activity_id", "left_anti")
     recs = cut_lineage(recs.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    recs.select("activity_id", "bucket", "batch_id").write.mode("overwrite").partitionBy(
+    recs.select("activity_id", "bucket", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket", "batch_id"
     ).parquet(seen_path)
     return recs.drop("bucket")

@@ -21,7 +21,7 @@ def test_week_numbers(spark):
     got = [(r.y, r.w, r.w20) for r in df.select(
         P.week_year("d").alias("y"), P.week_of("d").alias("w"), P.week_of_in("d", 2020).alias("w20")).collect()]
     assert got == [(2019, 52, None), (2020, 1, 1), (2020, 1, 1), (2020, 2, 2), (2020, 53, 53),
-                   (2020, 53, 53), (2021, 1, 54)]
+                   (2020, 53, 53), (2021, 1, None)]
 
 
 def test_bounds(spark):
@@ -58,7 +58,7 @@ def test_geocoder_responses(spark):
         ('{"geonames": []}', "<geoname><name>x</name></geoname>"),
     ], "j string, x string")
     got = [(r.h, r.a) for r in df.select(C.first_hit("j").alias("h"), C.admin_name("x").alias("a")).collect()]
-    assert got == [(7, "Kent County"), (None, "")]
+    assert got == [(7, "Kent County"), (None, None)]
 
 
 def test_csv_round_trip_keeps_codes(spark):
