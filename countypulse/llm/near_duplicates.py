@@ -29,6 +29,9 @@ from countypulse.llm.shared import id_schema, stored
 SHINGLE, SIMILARITY = 5, 0.8
 #: 20 bands of 6 registers find a pair of similarity 0.8 with a chance of 99.8 %.
 BANDS, BAND_SIZE = 20, 6
+#: All registers serve the look at the signatures, the bands use the first 120. With 256,
+#: few pairs below a similarity of 0.7 go on to the count of their shingles.
+REGISTERS = 256
 
 
 def _fingerprints(keys: np.ndarray, counts: np.ndarray, rows: int) -> list[bytes | None]:
@@ -46,8 +49,8 @@ def _fingerprints(keys: np.ndarray, counts: np.ndarray, rows: int) -> list[bytes
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, n, keys, counts in shingles(batch.column("text"), SHINGLE):
-            signature = signatures(keys, counts, n, BANDS * BAND_SIZE)
-            lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel())) for x in (band_keys(signature, BANDS), packed(signature))]
+            signature = signatures(keys, counts, n, REGISTERS)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel())) for x in (band_keys(signature[:, : BANDS * BAND_SIZE], BANDS), packed(signature))]
             nodes = pa.array(_fingerprints(keys, counts, n), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, n), nodes, *lists], ["id", "node", "bands", "bits"])
 
@@ -137,7 +140,7 @@ def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity:
     round's are added to it. Returns the similar pairs, and the members that are like none of the first
     ones and none of them themselves.
     """
-    meeting = (F.col("node") != F.col("first")) & may_be_similar(F.col("bits"), F.col("first_bits"), BANDS * BAND_SIZE, similarity)
+    meeting = (F.col("node") != F.col("first")) & may_be_similar(F.col("bits"), F.col("first_bits"), REGISTERS, similarity)
     met = buckets.join(first, "band").where(meeting if where is None else meeting & where).select("band", "node", "first")
     met = stored(met, "met")
     pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
