@@ -331,4 +331,4 @@ def directory_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """(page_id, ord, heading, href, text) of the links under each h5 heading's table, per page."""
     from countypulse.sources.pages import directory_links
 
-    return directory_links(Tables(spark, data_dir).pages)
+    return directory_links(Tables(spark, data_dir).directory_pages)

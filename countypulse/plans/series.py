@@ -82,13 +82,13 @@ def weekly_rollup(series: DataFrame, year: int = 2020, weeks: int = 52) -> DataF
 
 def weekly_case_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly maximum cumulative cases and deaths per state and county, weeks 1-52 of 2020."""
-    return weekly_rollup(flatten_timelines(Tables(spark, data_dir).timelines))
+    return weekly_rollup(flatten_timelines(Tables(spark, data_dir).timelines, keep_empty=True))
 
 
 def write_weekly_case_rollup(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the flattened daily series and the weekly rollup beside it."""
-    series = flatten_timelines(Tables(spark, data_dir).timelines)
-    series.write.mode("overwrite").partitionBy("metric").parquet(f"{out_dir}/series")
+    series = flatten_timelines(Tables(spark, data_dir).timelines, keep_empty=True)
+    series.where("date IS NOT NULL").write.mode("overwrite").partitionBy("metric").parquet(f"{out_dir}/series")
     weekly_rollup(series).write.mode("overwrite").parquet(f"{out_dir}/weekly")
 
 
@@ -102,7 +102,7 @@ pw AS (
          max(value) FILTER (WHERE metric = 'cases') AS c, max(value) FILTER (WHERE metric = 'deaths') AS d
   FROM sw GROUP BY ALL
 ),
-grid AS (SELECT DISTINCT state, county, unnest(range(1, 53)) AS week FROM series),
+grid AS (SELECT DISTINCT state, e.county AS county, unnest(range(1, 53)) AS week FROM el),
 weekly AS (
   SELECT g.state, g.county, g.week::INTEGER AS week,
          greatest(coalesce(pw.c, 0), 0)::BIGINT AS cases, greatest(coalesce(pw.d, 0), 0)::BIGINT AS deaths

@@ -9,6 +9,7 @@ standard library's lenient ``html.parser``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,26 +27,35 @@ LINK_SCHEMA = T.StructType([
 ])
 
 
+@dataclass
+class _Table:
+    """An open table that follows a heading; ``place`` is the heading's position on the page."""
+
+    heading: str
+    place: int
+    depth: int
+    links: list[tuple[str, str]] = field(default_factory=list)
+
+
 class _DirectoryParser(HTMLParser):
-    """Collect (heading, href, text) for each h5 whose next sibling element is a table."""
+    """Collect (heading, href, text) for each h5 whose next sibling element is a table.
+
+    Tables may lie in one another, each under its own heading; a link belongs
+    to every open table that has it in a body row.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[str] = []
-        self.sections: dict[str, list[tuple[str, str]]] = {}
-        self.order: list[str] = []
+        self.tables: list[_Table] = []
+        self.sections: dict[str, _Table] = {}
+        self.headings = 0
         self.heading: list[str] | None = None
         self.h5_depth = -1
         self.waiting: str | None = None
-        self.table_depth = -1
-        self.current: str | None = None
-        self.links: list[tuple[str, str]] = []
         self.link: list[str] | None = None
         self.href: str | None = None
-
-    def _open(self, tag: str) -> None:
-        if tag not in VOID:
-            self.stack.append(tag)
+        self.targets: list[_Table] = []
 
     def _close(self, tag: str) -> None:
         if tag in self.stack:
@@ -58,42 +68,43 @@ class _DirectoryParser(HTMLParser):
 
     def _end_link(self) -> None:
         if self.link is not None:
-            self.links.append((self.href, "".join(self.link).strip()))
+            for table in self.targets:
+                table.links.append((self.href, "".join(self.link).strip()))
             self.link = self.href = None
 
-    def _in_body_row(self) -> bool:
-        inner = self.stack[self.table_depth + 1:]
-        if "tr" not in inner or "thead" in inner or "tfoot" in inner:
-            return False
-        return True
+    def _in_body_row(self, table: _Table) -> bool:
+        inner = self.stack[table.depth + 1:]
+        return "tr" in inner and "thead" not in inner and "tfoot" not in inner
 
     def handle_starttag(self, tag, attrs):
-        if self.waiting is not None and self.table_depth < 0:
+        if self.waiting is not None:
             # The first element after a heading decides whether it heads a table.
             if tag == "table":
-                self.current, self.links, self.table_depth = self.waiting, [], len(self.stack)
+                self.tables.append(_Table(self.waiting, self.headings, len(self.stack)))
             self.waiting = None
-        if tag == "h5" and self.table_depth < 0:
+        if tag == "h5":
             self.heading, self.h5_depth = [], len(self.stack)
+            self.headings += 1
         if tag in ("a", "td", "th", "tr") and self.link is not None:
             # An unclosed link ends where the next link or cell begins.
             self._close("a")
-        self._open(tag)
-        if tag == "a" and self.table_depth >= 0:
+        if tag not in VOID:
+            self.stack.append(tag)
+        if tag == "a":
             href = dict(attrs).get("href")
-            if href is not None and self._in_body_row():
-                self.link, self.href = [], href
+            targets = [t for t in self.tables if self._in_body_row(t)]
+            if href is not None and targets:
+                self.link, self.href, self.targets = [], href, targets
 
     def handle_endtag(self, tag):
+        self._close(tag)
         if tag == "h5" and self.heading is not None:
-            self._close(tag)
             self.waiting = "".join(self.heading).strip()
             self.heading = None
             return
-        self._close(tag)
-        if self.table_depth >= 0 and len(self.stack) <= self.table_depth:
+        while self.tables and len(self.stack) <= self.tables[-1].depth:
             self._finish_table()
-        if self.waiting is not None and self.table_depth < 0 and len(self.stack) < self.h5_depth:
+        if self.waiting is not None and len(self.stack) < self.h5_depth:
             self.waiting = None
 
     def handle_data(self, data):
@@ -103,20 +114,20 @@ class _DirectoryParser(HTMLParser):
             self.link.append(data)
 
     def _finish_table(self) -> None:
-        name = self.current
-        if name in self.sections:
-            self.order.remove(name)
-        self.sections[name] = self.links
-        self.order.append(name)
-        self.current, self.links, self.table_depth, self.waiting = None, [], -1, None
+        table = self.tables.pop()
+        earlier = self.sections.get(table.heading)
+        if earlier is None or earlier.place < table.place:
+            self.sections[table.heading] = table
 
     def close(self):
         super().close()
-        if self.table_depth >= 0:
+        self._end_link()
+        while self.tables:
             self._finish_table()
 
     def rows(self) -> list[tuple[str, str, str]]:
-        return [(h, href, text) for h in self.order for href, text in self.sections[h]]
+        tables = sorted(self.sections.values(), key=lambda t: t.place)
+        return [(t.heading, href, text) for t in tables for href, text in t.links]
 
 
 def extract_links(html: str | None) -> list[tuple[str, str, str]]:

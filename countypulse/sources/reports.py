@@ -152,12 +152,13 @@ def latest_fetch(timelines: DataFrame) -> DataFrame:
     return timelines.groupBy("state").agg(F.max_by("payload", "fetched_on").alias("payload"))
 
 
-def flatten_timelines(timelines: DataFrame) -> DataFrame:
+def flatten_timelines(timelines: DataFrame, keep_empty: bool = False) -> DataFrame:
     """(state, county, metric, date, value) rows from the latest payload of each state.
 
     ``from_json`` parses the array natively; each element's two maps are
     exploded separately, since they may hold different dates. A county
-    repeated within a state keeps the larger value per metric and date.
+    repeated within a state keeps the larger value per metric and date. With
+    ``keep_empty``, a map without dates gives one row with a null date and value.
     """
     # One row per state, each a large payload: spread them over the cluster's
     # cores by state so no single task parses every state (a fixed partition
@@ -174,8 +175,9 @@ def flatten_timelines(timelines: DataFrame) -> DataFrame:
             F.struct(F.lit("deaths").alias("metric"), F.col("e.timeline.deaths").alias("m")),
         )).alias("x"),
     )
+    explode = F.explode_outer if keep_empty else F.explode
     points = metrics.select("state", "county", F.col("x.metric").alias("metric"),
-                            F.explode("x.m").alias("k", "value"))
+                            explode("x.m").alias("k", "value"))
     return (
         points.withColumn("date", F.to_date("k", "M/d/yy"))
         .groupBy("state", "county", "metric", "date")

@@ -65,7 +65,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "adjacency": _schema(
         ("county_name", S), ("fipscounty", S), ("neighbor_name", S), ("fipsneighbor", S),
     ),
-    "pages": _schema(("page_id", L), ("url", S), ("html", S)),
+    "directory_pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 
 

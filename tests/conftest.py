@@ -19,7 +19,7 @@ from countypulse.session import build_session, ensure_checkpoint_dir
 
 TABLES = (
     "activity", "residents", "links", "community", "county", "place_directory",
-    "geo_hits", "geo_places", "timelines", "case_reports", "mobility", "adjacency", "pages",
+    "geo_hits", "geo_places", "timelines", "case_reports", "mobility", "adjacency", "directory_pages",
 )
 
 

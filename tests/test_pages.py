@@ -33,6 +33,13 @@ def test_extract_links_rules():
     assert extract_links(None) == []
 
 
+def test_heading_inside_a_headings_table():
+    # A page made up for the test: the inner heading has its own table.
+    page = ('<h5>Outer</h5><table><tbody><tr><td><a href="/r/a">A</a><h5>Inner</h5><table><tbody><tr><td>'
+            '<a href="/r/b">B</a></td></tr></tbody></table></td></tr></tbody></table>')
+    assert extract_links(page) == [("Outer", "/r/a", "A"), ("Outer", "/r/b", "B"), ("Inner", "/r/b", "B")]
+
+
 def test_directory_links_on_spark(spark):
     pages = spark.createDataFrame([(1, "x", PAGE), (2, "y", "<h5>A</h5>"), (3, "z", None)],
                                   "page_id long, url string, html string")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from countypulse.plans import series as se
-from countypulse.sources.reports import read_daily_reports, stack_reports
+from countypulse.sources.reports import flatten_timelines, read_daily_reports, stack_reports
 from tests.conftest import assert_same, data_dir, spark_rows
 
 FOLDERS = ["sf0.001", "odd"]
@@ -40,6 +40,16 @@ def test_weekly_rollup_hand_case(spark):
     assert sum(got[w] for w in range(5, 53)) == 0
 
 
+def test_county_without_dates_has_zero_weeks(spark):
+    # A payload made up for the test: one county has two empty maps.
+    payload = '[{"county": "Quiet", "timeline": {"cases": {}, "deaths": {}}}]'
+    timelines = spark.sql(f"SELECT 'S' AS state, DATE '2021-01-01' AS fetched_on, '{payload}' AS payload")
+    got = se.weekly_rollup(flatten_timelines(timelines, keep_empty=True)).collect()
+    assert sorted(r.week for r in got) == list(range(1, 53))
+    assert {(r.state, r.county, r.cases, r.deaths) for r in got} == {("S", "Quiet", 0, 0)}
+    assert flatten_timelines(timelines).count() == 0
+
+
 LAYOUT_1 = "﻿Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n" \
            '"Kent, Place",US,1/22/2020 17:00,1,,\nOther,US,1/22/2020 17:00,2,0,0\n'
 LAYOUT_2 = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered,Latitude,Longitude\n" \
