@@ -180,7 +180,8 @@ def county_index(county: DataFrame) -> DataFrame:
     return dense_index(codes, ["fips"], name="row")
 
 
-def _loose_key(c) -> F.Column:
+def loose_key(c) -> F.Column:
+    """County name for comparison: without case, accents, apostrophes and surrounding spaces."""
     return name_key(F.regexp_replace(c, "'", ""), trim=True)
 
 
@@ -194,8 +195,8 @@ def weekly_cases_by_fips(county: DataFrame, timelines: DataFrame, weeks: int = 5
     """
     # Counties x weeks rows (a fixed-size table): materialised once for its two uses.
     weekly = cut_lineage(weekly_rollup(flatten_timelines(timelines), weeks=weeks))
-    rows = county.select(pad_fips("fips").alias("fips"), "state", _loose_key(F.col("county_name")).alias("_k"))
-    tl = weekly.select("state", "county").distinct().withColumn("_k", _loose_key(F.col("county")))
+    rows = county.select(pad_fips("fips").alias("fips"), "state", loose_key(F.col("county_name")).alias("_k"))
+    tl = weekly.select("state", "county").distinct().withColumn("_k", loose_key(F.col("county")))
     matches = rows.join(tl, ["state", "_k"]).select("fips", "state", "county").distinct()
     return (
         matches.join(weekly, ["state", "county"])
