@@ -116,32 +116,38 @@ def _roots(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     first = buckets.groupBy("band").agg(F.min_by(F.struct("node", "bits"), F.struct("id", "node")).alias("one"))
     first = first.select("band", F.col("one.node").alias("first"), F.col("one.bits").alias("first_bits"))
     known: list[DataFrame] = []
-    similar, rest = _compare(buckets, first, sets, similarity, known)
+    similar, rest = _compare(buckets, first, sets, similarity, known, F.col("node") != F.col("first"), F.array("band"))
     firsts = 1
     while True:
         # Members that are connected by now need no comparison with one another.
         roots = connected_components(similar)
-        rest = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = rest.drop("root", "member_of").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = rest.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
         buckets = stored(rest.join(mixed, "band"), "buckets")
         if buckets.isEmpty():
             return roots
         firsts *= 8
-        ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")))
-        first = ranked.where(F.col("rank") <= firsts).select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"))
-        similar, rest = _compare(buckets, first, sets, similarity, known, F.col("root") != F.col("first_root"))
+        ranked = buckets.withColumn("leads", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")) <= firsts)
+        # Each node knows its buckets, at most one per band, and those where it is a first member.
+        own = Window.partitionBy("node")
+        buckets = ranked.withColumn("member_of", F.collect_list("band").over(own)).withColumn("first_of", F.collect_list(F.when(F.col("leads"), F.col("band"))).over(own))
+        buckets = stored(buckets, "ranked")
+        first = buckets.where("leads").select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"), F.col("first_of").alias("leads_in"))
+        apart = F.col("root") != F.col("first_root")
+        similar, rest = _compare(buckets.drop("leads", "first_of"), first, sets, similarity, known, apart, F.array_intersect("member_of", "leads_in"))
         similar = roots.toDF("a", "b").union(similar)
 
 
-def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, known: list[DataFrame], where: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Compare all members of each bucket with its first ones.
+def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, known: list[DataFrame], apart: Column, common: Column) -> tuple[DataFrame, DataFrame]:
+    """Compare all members of each bucket with its first ones, where ``apart`` holds.
 
     Pairs in ``known`` were compared before and are not compared again; this
-    round's are added to it. Returns the similar pairs, and the members that are like none of the first
-    ones and none of them themselves.
+    round's are added to it. Two nodes with several ``common`` buckets meet in one
+    of them, on behalf of all. Returns the similar pairs, and the members that are
+    like none of the first ones and none of them themselves.
     """
-    meeting = (F.col("node") != F.col("first")) & may_be_similar(F.col("bits"), F.col("first_bits"), REGISTERS, similarity)
-    met = buckets.join(first, "band").where(meeting if where is None else meeting & where).select("band", "node", "first")
+    meeting = apart & may_be_similar(F.col("bits"), F.col("first_bits"), REGISTERS, similarity) & (F.col("band") == F.array_min(common))
+    met = buckets.join(first, "band").where(meeting).select("node", "first", common.alias("common"))
     met = stored(met, "met")
     pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
     for earlier in known:
@@ -152,7 +158,7 @@ def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity:
     similar = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a binary, b binary")
     similar = stored(similar, "links")
     either = similar.union(similar.select("b", "a")).toDF("node", "first")
-    done = met.join(either, ["node", "first"], "left_semi").select("band", "node").union(first.select("band", "first"))
+    done = met.join(either, ["node", "first"], "left_semi").select(F.explode("common").alias("band"), "node").union(first.select("band", "first"))
     return similar, buckets.join(done.distinct(), ["band", "node"], "left_anti")
 
 

@@ -46,12 +46,12 @@ def signatures(keys: np.ndarray, counts: np.ndarray, rows: int, registers: int)
 
 
 def packed(signature: np.ndarray) -> np.ndarray:
-    """The last four bits of every register, sixteen to a 64-bit number; the last number is filled with zeros."""
+    """The last four bits of every register: for 64 registers, one 64-bit number per bit. Missing registers are zero."""
     rows, registers = signature.shape
-    bits = np.zeros((rows, -(-registers // 16) * 16), np.uint64)
-    bits[:, :registers] = signature & np.uint32(15)
-    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
-    return (bits.reshape(rows, -1, 16) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
+    last = np.zeros((rows, -(-registers // 64) * 64), np.uint64)
+    last[:, :registers] = signature
+    planes = last.reshape(rows, -1, 1, 64) >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)
+    return (planes << np.arange(64, dtype=np.uint64)).sum(axis=3, dtype=np.uint64).reshape(rows, -1).view(np.int64)
 
 
 def may_be_similar(x: Column, y: Column, registers: int, similarity: float) -> Column:
@@ -63,11 +63,9 @@ def may_be_similar(x: Column, y: Column, registers: int, similarity: float) -> C
     share = (1 - similarity) * 15 / 16
     limit = registers * share + 3.5 * (registers * share * (1 - share)) ** 0.5
     unlike = []
-    for k in range(-(-registers // 16)):
-        bits = F.get(x, F.lit(k)).bitwiseXOR(F.get(y, F.lit(k)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        unlike.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
+    for k in range(0, -(-registers // 64) * 4, 4):
+        a, b, c, d = (F.get(x, F.lit(k + bit)).bitwiseXOR(F.get(y, F.lit(k + bit))) for bit in range(4))
+        unlike.append(F.bit_count(a.bitwiseOR(b).bitwiseOR(c).bitwiseOR(d)))
     return sum(unlike[1:], unlike[0]) <= limit
 
 
