@@ -2,10 +2,12 @@
 
 1. Each text gets a ProbMinHash signature, cut into bands, and a fingerprint of
    its shingles. Texts with equal fingerprints are one node from then on.
-2. Nodes that share a band are a bucket. Members are compared with the bucket's
-   first member only. Those unlike it and not yet connected otherwise go on among
-   themselves, with eight times as many first members each round. A large group of
-   copies thus costs one comparison per member and not one per pair.
+2. Nodes that share a band are a bucket. All members are compared with its first
+   one, then, where they are not connected yet, with the one that has most links,
+   then with more and more of those outside the largest connected part. Nodes leave
+   only after all others of their buckets were compared with them, so every pair is
+   compared or connected through others. A large group of copies thus costs a few
+   comparisons per member and not one per pair.
 3. A comparison looks at the signatures first; where they leave room for the
    similarity, all shingles of both texts are counted, which decides the link.
 4. Linked nodes form classes.
@@ -115,51 +117,38 @@ def _roots(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
     first = buckets.groupBy("band").agg(F.min_by(F.struct("node", "bits"), F.struct("id", "node")).alias("one"))
     first = first.select("band", F.col("one.node").alias("first"), F.col("one.bits").alias("first_bits"))
-    known: list[DataFrame] = []
-    similar, rest = _compare(buckets, first, sets, similarity, known, F.col("node") != F.col("first"), F.array("band"))
+    links = _compare(buckets, first, sets, similarity, F.col("node") != F.col("first"))
+    rest = buckets.join(first.select("band", F.col("first").alias("node")), ["band", "node"], "left_anti")
     firsts = 1
     while True:
-        # Members that are connected by now need no comparison with one another.
-        roots = connected_components(similar)
-        rest = rest.drop("root", "member_of").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = rest.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
-        buckets = stored(rest.join(mixed, "band"), "buckets")
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+        roots = connected_components(links)
+        rest = rest.join(degrees.join(roots, "node", "left"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        parts = rest.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band")
+        mixed = parts.agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+        # Each node knows its buckets, at most one per band. Two nodes with several in common meet in one of them.
+        buckets = stored(rest.join(mixed, "band").withColumn("member_of", F.collect_list("band").over(Window.partitionBy("node"))), "buckets")
         if buckets.isEmpty():
             return roots
+        # First the member with most links leads, then those outside the largest connected part. Once they all have, no pair is left.
+        order = Window.partitionBy("band").orderBy(F.desc("links"), "id", "node")
+        ranked = (buckets if firsts == 1 else buckets.where("root != main")).withColumn("rank", F.row_number().over(order))
+        leading = stored(ranked.where(F.col("rank") <= firsts).select("node").distinct(), "leading")
+        first = buckets.join(leading, "node", "left_semi").select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"), F.col("member_of").alias("leads_in"))
+        apart = (F.col("root") != F.col("first_root")) & (F.col("band") == F.array_min(F.array_intersect("member_of", "leads_in")))
+        links = links.union(_compare(buckets, first, sets, similarity, apart))
+        # Those that led have met all others. The rest stay, as partners of those not connected yet.
+        rest = buckets.join(leading, "node", "left_anti").select("band", "node", "id", "bits")
         firsts *= 8
-        ranked = buckets.withColumn("leads", F.row_number().over(Window.partitionBy("band").orderBy("id", "node")) <= firsts)
-        # Each node knows its buckets, at most one per band, and those where it is a first member.
-        own = Window.partitionBy("node")
-        buckets = ranked.withColumn("member_of", F.collect_list("band").over(own)).withColumn("first_of", F.collect_list(F.when(F.col("leads"), F.col("band"))).over(own))
-        buckets = stored(buckets, "ranked")
-        first = buckets.where("leads").select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"), F.col("first_of").alias("leads_in"))
-        apart = F.col("root") != F.col("first_root")
-        similar, rest = _compare(buckets.drop("leads", "first_of"), first, sets, similarity, known, apart, F.array_intersect("member_of", "leads_in"))
-        similar = roots.toDF("a", "b").union(similar)
-
-
-def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, known: list[DataFrame], apart: Column, common: Column) -> tuple[DataFrame, DataFrame]:
-    """Compare all members of each bucket with its first ones, where ``apart`` holds.
-
-    Pairs in ``known`` were compared before and are not compared again; this
-    round's are added to it. Two nodes with several ``common`` buckets meet in one
-    of them, on behalf of all. Returns the similar pairs, and the members that are
-    like none of the first ones and none of them themselves.
-    """
-    meeting = apart & may_be_similar(F.col("bits"), F.col("first_bits"), REGISTERS, similarity) & (F.col("band") == F.array_min(common))
-    met = buckets.join(first, "band").where(meeting).select("node", "first", common.alias("common"))
-    met = stored(met, "met")
-    pairs = met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
-    for earlier in known:
-        pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-    pairs = stored(pairs, "pairs")
-    known.append(pairs)
+
+
+def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, apart: Column) -> DataFrame:
+    """Compare all members of each bucket with its first ones, where ``apart`` holds, and return the similar pairs."""
+    met = buckets.join(first, "band").where(apart & may_be_similar(F.col("bits"), F.col("first_bits"), REGISTERS, similarity))
+    pairs = stored(met.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct(), "pairs")
     x, y = (sets.select(F.col("node").alias(c), F.col("members").alias(m)) for c, m in (("a", "x"), ("b", "y")))
     similar = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a binary, b binary")
-    similar = stored(similar, "links")
-    either = similar.union(similar.select("b", "a")).toDF("node", "first")
-    done = met.join(either, ["node", "first"], "left_semi").select(F.explode("common").alias("band"), "node").union(first.select("band", "first"))
-    return similar, buckets.join(done.distinct(), ["band", "node"], "left_anti")
+    return stored(similar, "links")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,23 @@ def test_made_up_texts(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_original_between_its_copies(spark):
+    # Made-up copies: each is similar to the original, but not to the other copies.
+    r = np.random.default_rng(7)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for k in range(200):
+        copy = list(original)
+        for i in r.choice(np.arange(5, 195, 5), 4, replace=False):
+            copy[i] = f"new{k}x{i}"
+        texts.append(" ".join(copy))
+    texts.insert(100, " ".join(original))
+    rows = list(enumerate(texts, 1))
+    assert set(brute(rows).values()) == {1}
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(1, 201)}
+
+
 def test_all_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()
     want = brute(sorted((d.doc_id, d.text) for d in docs))
