@@ -76,15 +76,27 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    # Capitals and digits around a number can look like part of it, so each word is tried as its start and as its end.
+    at = 0
+    while m := _IBAN.search(text, at):
+        start, at = m.start(), m.start() + 1
+        for end in range(m.end(), start, -1):
+            if end == m.end() or text[end] == " ":
+                account = text[start:end].replace(" ", "")
+                if len(account) >= 15 and mod97(account):
+                    yield start, end
+                    at = end
+                    break
+
+
 def find_spans(text: str, min_score: float = 0.7) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all personal data in a text, in code points, by kind and start."""
     found = [("email", s, e, FORM) for s, e in _emails(text)]
     found += [("ip", *m.span(), FORM) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     found += [("card", *m.span(), CHECKED) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span(), FORM) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-    for m in _IBAN.finditer(text):
-        if len(a := m[0].replace(" ", "")) <= 34 and mod97(a):
-            found.append(("iban", *m.span(), CHECKED))
+    found += [("iban", s, e, CHECKED) for s, e in _accounts(text)]
     scored = []
     for kind, start, end, score in found:
         near = text[max(start - REACH, 0) : start] + " " + text[end : end + REACH]

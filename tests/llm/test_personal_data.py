@@ -44,6 +44,18 @@ def test_made_up_text():
     assert mod97("GB82WEST12345698765432") and not mod97("GB82WEST12345698765431")
 
 
+def test_account_numbers_between_capitals_and_digits():
+    # Made-up texts around the usual sample numbers.
+    for text, want in (
+        ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+        ("DE89370400440532013000 EUR 250", ["DE89370400440532013000"]),
+        ("REF AB12 DE89370400440532013000", ["DE89370400440532013000"]),
+        ("DE89370400440532013000 GB82 WEST 1234 5698 7654 32 OK", ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]),
+        ("XDE89370400440532013000 DE89370400440532013001", []),
+    ):
+        assert [text[s:e] for kind, s, e, _ in find_spans(text) if kind == "iban"] == want
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.text(alphabet="ab1290.@-_+ ()é\n", max_size=60))
 def test_any_text_matches_plain_patterns(text):
@@ -51,7 +63,7 @@ def test_any_text_matches_plain_patterns(text):
 
 
 def test_long_runs_stay_linear():
-    for unit in ("a", "1", "@", "a@", "1.", "+", "+1", "1 "):
+    for unit in ("a", "1", "@", "a@", "1.", "+", "+1", "1 ", "AB12 "):
         find_spans(unit * 200_000)
 
 
