@@ -2,7 +2,7 @@
 
 Each round counts all neighbouring pairs, gives the frequent ones a rule each
 and replaces their occurrences from left to right. A rule's two sides may be
-rules of earlier rounds, so long repeats shrink to single symbols.
+rules of earlier rounds, so after three rounds a symbol stands for up to eight ids.
 """
 
 from __future__ import annotations
