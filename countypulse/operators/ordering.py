@@ -60,10 +60,13 @@ def dense_index(
     )
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # Rows without a group are a group of their own, so the join treats nulls as equal.
+    offsets = offsets.select("_off", "_first", *[F.col(k).alias(f"_own_{i}") for i, k in enumerate(["_pid", *by])])
+    same = [F.col(k).eqNullSafe(F.col(f"_own_{i}")) for i, k in enumerate(["_pid", *by])]
     return (
-        ranged.join(offsets, ["_pid", *by])
+        ranged.join(offsets, same)
         .withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("long"))
-        .drop("_mid", "_pid", "_pos", "_off", "_first")
+        .select(*df.columns, name)
     )
 
 
@@ -93,10 +96,20 @@ def cap_per_group(
     """The first ``n`` rows of each ``keys`` group in ``order`` (all rows when ``n`` is None).
 
     ``row_number() <= n`` lets Spark insert a partial per-group limit before
-    the shuffle, so a hot group sends at most ``n`` rows per map task.
+    the shuffle, so a hot group sends at most ``n`` rows per map task. Spark
+    does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows only.
+    For a larger cap every group is first cut into as many parts as there are
+    shuffle partitions: each part keeps its own first ``n`` rows, and only
+    those meet in one task.
     """
     if n is None and rank_col is None:
         return df
+    conf = df.sparkSession.conf
+    if n is not None and n > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        parts = int(conf.get("spark.sql.shuffle.partitions"))
+        spread = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+        within = Window.partitionBy(*keys, "_part").orderBy(*_cols(order))
+        df = spread.withColumn("_rank", F.row_number().over(within)).filter(F.col("_rank") <= n).drop("_rank", "_part")
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
     col = rank_col or "_rank"
     out = df.withColumn(col, F.row_number().over(w))

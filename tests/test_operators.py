@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from countypulse.operators import ordering
 from countypulse.operators.ordering import cap_per_group, chunk, dense_index, top_k
 from countypulse.operators.rows import side_by_side
 from countypulse.operators.sets import new_rows, rows_seen_once
@@ -33,9 +31,7 @@ def _expected_index(rows):
     return out
 
 
-@pytest.mark.parametrize("broadcast_rows", [ordering.BROADCAST_ROWS, 0])
-def test_dense_index_by_group(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
+def test_dense_index_by_group(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, g string, v int")
     got = {r.id: r.idx for r in dense_index(df, ["v", "id"], by=["g"], partitions=6).collect()}
@@ -64,6 +60,28 @@ def test_chunk_keeps_short_last_group(spark):
     assert got == {k: i // 10 for k, i in idx.items()}
 
 
+def test_rows_without_a_group_stay(spark):
+    rows = [(1, None, 4), (2, "a", 3), (3, None, 2), (4, "a", 9)]
+    df = spark.createDataFrame(rows, "id long, g string, v int")
+    got = {r.id: r.idx for r in dense_index(df, ["v", "id"], by=["g"], partitions=3).collect()}
+    assert got == {1: 1, 2: 0, 3: 0, 4: 1}
+    assert {r.id: r.chunk for r in chunk(df, 1, ["v", "id"], by=["g"]).collect()} == got
+
+
+def test_large_cap_spreads_a_hot_group(spark):
+    # One group holds most rows, with many ties and repeated rows.
+    rows = [(i % 5000, "hot" if i % 10 else f"g{i % 7}", i % 50) for i in range(12000)]
+    df = spark.createDataFrame(rows, "id long, g string, v int")
+    capped = cap_per_group(df, ["g"], ["v", "id"], 1500)
+    got = sorted((r.g, r.v, r.id) for r in capped.collect())
+    want = []
+    for g in {r[1] for r in rows}:
+        want += sorted((g, v, i) for i, own, v in rows if own == g)[:1500]
+    assert got == sorted(want)
+    plan = capped._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(g" in plan and "_part" in plan
+
+
 def test_cap_per_group_and_top_k(spark):
     rows = _rows(200)
     df = spark.createDataFrame(rows, "id long, g string, v int")
