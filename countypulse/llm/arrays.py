@@ -28,7 +28,7 @@ for _lo, _hi in ((48, 58), (65, 91), (97, 123), (128, 256)):
     WORD_BYTES[_lo:_hi] = True
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, bytes) of consecutive whole texts; null counts as empty."""
     col = column.fill_null("").cast(pa.binary()).cast(pa.large_binary())
     offsets = np.frombuffer(col.buffers()[1], np.int64, len(col) + 1, col.offset * 8) if len(col) else np.zeros(1, np.int64)
@@ -36,7 +36,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     i = 0
     while i < len(col):
-        j = int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1
+        j = int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1
         j = min(max(j, i + 1), i + SLICE_ROWS, len(col))
         yield i, offsets[i : j + 1] - offsets[i], data[offsets[i] : offsets[j]]
         i = j
