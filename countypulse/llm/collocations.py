@@ -80,16 +80,17 @@ def _graph(texts: DataFrame, least: int) -> DataFrame:
     sample = texts.sample(0.01, 7).mapInArrow(_count_runs, _RUN).groupBy("node").agg(F.sum("n").alias("n"))
     total = sample.agg(F.sum("n")).first()[0] or 0
     crowded = [r.node for r in sample.where(F.col("n") > max(total * _CROWDED, 100)).collect()]
-    part = F.when(F.col("node").isin(crowded), F.pmod(F.hash("next"), F.lit(_PARTS)) + 1).otherwise(0)
+    part = F.when(F.col("node").isin([*crowded, ""]), F.pmod(F.hash("next"), F.lit(_PARTS)) + 1).otherwise(0)
     # Rows of a node meet in one partition, so the three counts below share one shuffle.
     placed = texts.mapInArrow(_count_runs, _RUN).withColumn("part", part).repartition("lang", "node", "part")
     runs = placed.groupBy("lang", "node", "part", "next").agg(F.sum("n").alias("n"))
-    edges = runs.where(F.when(F.col("next").isNotNull(), F.col("n")) >= least)
+    # A filter on the key columns would move below the shuffle, which would then serve this count alone.
+    edges = runs.where(F.col("n") >= least).withColumn("words", F.when(F.col("next").isNull(), 0).otherwise(3))
     flows = runs.groupBy("lang", "node", "part").agg(F.sum("n").alias("n"))
     words = flows.groupBy("lang", F.substring_index("node", " ", 1).alias("phrase")).agg(F.sum("n").alias("n"))
     return (
-        edges.select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), "n", F.lit(3).alias("words"))
-        .union(flows.where(F.when(F.col("part") == 0, F.col("n") >= least).otherwise(True) & F.contains("node", F.lit(" "))).select("lang", "node", "n", F.lit(2)))
+        edges.select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), "n", "words")
+        .union(flows.where(F.when(F.col("part") == 0, F.col("n") >= least).otherwise(True)).select("lang", "node", "n", F.when(F.contains("node", F.lit(" ")), 2).otherwise(0)))
         .union(words.select("lang", "phrase", "n", F.lit(1)))
     )
 
