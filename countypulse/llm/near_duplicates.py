@@ -117,31 +117,50 @@ def _roots(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
     first = buckets.groupBy("band").agg(F.min_by(F.struct("node", "bits"), F.struct("id", "node")).alias("one"))
     first = first.select("band", F.col("one.node").alias("first"), F.col("one.bits").alias("first_bits"))
-    links = _compare(buckets, first, sets, similarity, F.col("node") != F.col("first"))
+    parts = _connect(None, _compare(buckets, first, sets, similarity, F.col("node") != F.col("first")))
     rest = buckets.join(first.select("band", F.col("first").alias("node")), ["band", "node"], "left_anti")
     firsts = 1
     while True:
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        roots = connected_components(links)
-        rest = rest.join(degrees.join(roots, "node", "left"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        parts = rest.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band")
-        mixed = parts.agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+        rest = rest.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = rest.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band")
+        mixed = sizes.agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
         # Each node knows its buckets, at most one per band. Two nodes with several in common meet in one of them.
         buckets = stored(rest.join(mixed, "band").withColumn("member_of", F.collect_list("band").over(Window.partitionBy("node"))), "buckets")
         if buckets.isEmpty():
-            return roots
+            return parts.where("node != root").select("node", "root")
         # First the member with most links leads, then those outside the largest connected part. Once they all have, no pair is left.
         order = Window.partitionBy("band").orderBy(F.desc("links"), "id", "node")
         ranked = (buckets if firsts == 1 else buckets.where("root != main")).withColumn("rank", F.row_number().over(order))
         leading = stored(ranked.where(F.col("rank") <= firsts).select("node").distinct(), "leading")
         first = buckets.join(leading, "node", "left_semi").select("band", F.col("node").alias("first"), F.col("bits").alias("first_bits"), F.col("root").alias("first_root"), F.col("member_of").alias("leads_in"))
         apart = (F.col("root") != F.col("first_root")) & (F.col("band") == F.array_min(F.array_intersect("member_of", "leads_in")))
-        links = links.union(_compare(buckets, first, sets, similarity, apart))
+        parts = _connect(parts, _compare(buckets, first, sets, similarity, apart))
         # Those that led have met all others. The rest stay, as partners of those not connected yet.
         rest = buckets.join(leading, "node", "left_anti").select("band", "node", "id", "bits")
         firsts *= 8
 
 
+def _connect(parts: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Add new links to the linked nodes (``node``, ``root``, ``links``): only connected parts and totals are kept."""
+    if parts is not None and links.isEmpty():
+        return parts
+    met = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    if parts is None:
+        joined = links
+    else:
+        ends = [parts.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b")]
+        joined = links.join(ends[0], "a", "left").join(ends[1], "b", "left")
+        # Links between the same two parts are one.
+        joined = joined.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")).distinct()
+        met = met.withColumn("root", F.col("node")).unionByName(parts).groupBy("node").agg(
+            F.sum("links").alias("links"), F.min("root").alias("root")
+        )
+    moved = connected_components(joined).withColumnRenamed("node", "part").withColumnRenamed("root", "moved")
+    old = met if parts is not None else met.withColumn("root", F.col("node"))
+    new = old.join(moved, F.col("root") == F.col("part"), "left")
+    return stored(new.select("node", F.coalesce("moved", "root").alias("root"), "links"), "parts")
+
+
 def _compare(buckets: DataFrame, first: DataFrame, sets: DataFrame, similarity: float, apart: Column) -> DataFrame:
     """Compare all members of each bucket with its first ones, where ``apart`` holds, and return the similar pairs."""
     met = buckets.join(first, "band").where(apart & may_be_similar(F.col("bits"), F.col("first_bits"), REGISTERS, similarity))
