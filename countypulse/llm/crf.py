@@ -3,7 +3,8 @@
 A word's evidence is the sum of the weights of its prefixes, suffixes, letter
 n-grams and of the lexicons that list it. Learned transitions say how readily a
 text switches language. Forward-backward gives each word's probabilities given
-its whole chain; all chains of a batch are computed side by side.
+the whole text. Texts are cut into chains, which are computed side by side; what
+comes before and after a chain reaches it as its first and last message.
 """
 
 from __future__ import annotations
@@ -17,18 +18,32 @@ import numpy as np
 from countypulse.llm.arrays import SpanTable, text_slices, word_spans
 
 CHAIN = 64
+#: Longer runs of letters, as in scripts without spaces, are several words of at most so many bytes.
+WORD_SIZE = 48
 FEATURES = 1 << 15
 #: Letters and all non-ASCII characters belong to words; digits do not.
 LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[65:91] = LETTER_BYTES[97:123] = LETTER_BYTES[128:] = True
 
 
+def letter_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first word of each text and the total) of runs of letters, long ones cut between characters."""
+    starts, ends, _ = word_spans(data, offsets, LETTER_BYTES)
+    parts = -(-(ends - starts) // WORD_SIZE)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    cuts = np.repeat(starts, parts) + nth * WORD_SIZE
+    for _ in range(3):  # a character has at most three more bytes
+        cuts -= (nth > 0) & (data[cuts] & 0xC0 == 0x80)
+    last = np.r_[nth[1:] == 0, np.ones(min(len(nth), 1), bool)]
+    stops = np.r_[cuts[1:], cuts[:0] if not len(cuts) else [0]]
+    stops[last] = ends
+    return cuts, stops, np.searchsorted(cuts, offsets)
+
+
 def word_features(word: str, lexicon: dict[str, tuple[int, ...]]) -> list[int]:
     """Hashed affixes and n-grams of a word, and one feature per lexicon with it."""
     word = word.lower()
     known = lexicon.get(word, ())
-    if len(word) > 40:  # no word; its ends say enough
-        word = word[:20] + word[-20:]
     framed = f"<{word}>"
     names = {f"p{word[:n]}" for n in (1, 2, 3)} | {f"s{word[-n:]}" for n in (1, 2, 3)}
     names |= {framed[i : i + n] for n in (2, 3) for i in range(len(framed) - n + 1)} | {f"={k}" for k in known}
@@ -97,28 +112,58 @@ class LanguageModel:
             self.table = SpanTable(self._add, self._clear)
             self._clear()
         for row, offsets, data in text_slices(column):
-            starts, ends, bounds = word_spans(data, offsets, LETTER_BYTES)
+            starts, ends, bounds = letter_spans(data, offsets)
             numbers = self.table.lookup(data, starts, ends)
             padded, lengths, chain, place = _chains(self.evidence[numbers], np.diff(bounds))
+            before, after = _messages(padded, lengths, self.moves, -(-np.diff(bounds) // CHAIN))
             both = np.empty_like(padded)
             for i in range(0, len(lengths), 4096):
                 at = slice(i, i + 4096)
-                both[at] = _label(padded[at], lengths[at], self.moves)
+                both[at] = _label(padded[at], lengths[at], self.moves, before[at], after[at])
             yield row, starts, ends, bounds, both[chain, place]
 
 
-def _label(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def _messages(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each chain's first and last word learn from the rest of the text; ``counts`` says how many chains a text has."""
+    n, places, labels = evidence.shape
+    before, after = np.ones((n, labels), np.float32), np.ones((n, labels), np.float32)
+    nth = np.arange(n) - np.repeat(np.cumsum(counts) - counts, counts)
+    linked = np.flatnonzero(np.repeat(counts, counts) > 1)
+    if not len(linked):
+        return before, after
+    # How a chain turns any message at one end into one at the other.
+    step = np.exp(moves - moves.max()).astype(np.float32)
+    local = np.exp(evidence[linked] - evidence[linked].max(axis=2, keepdims=True))
+    through = np.eye(labels, dtype=np.float32) * local[:, :1]
+    for t in range(1, places):
+        now = (through @ step) * local[:, t, None]
+        now /= now.sum(axis=(1, 2), keepdims=True)
+        through = np.where((t < lengths[linked])[:, None, None], now, through)
+    turns = np.argsort(nth[linked], kind="stable")
+    groups = np.split(turns, np.flatnonzero(np.diff(nth[linked][turns])) + 1)
+    for own in groups[1:]:
+        now = np.einsum("nk,nkj->nj", before[linked[own] - 1], through[own - 1]) @ step
+        before[linked[own]] = now / now.sum(axis=1, keepdims=True)
+    for own in groups[:0:-1]:
+        now = np.einsum("nkj,nj->nk", through[own], after[linked[own]]) @ step.T
+        after[linked[own] - 1] = now / now.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def _label(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Word probabilities alone."""
     local = np.exp(evidence - evidence.max(axis=2, keepdims=True))
     step = np.exp(moves - moves.max()).astype(np.float32)
-    ahead, behind = np.empty_like(local), np.ones(local.shape[::2], np.float32)
-    ahead[:, 0] = local[:, 0]
+    ahead = np.empty_like(local)
+    ahead[:, 0] = local[:, 0] * before
     for t in range(1, local.shape[1]):
         now = (ahead[:, t - 1] @ step) * local[:, t]
         ahead[:, t] = now / now.sum(axis=1, keepdims=True)
+    behind = after
+    ahead[:, -1] *= behind
     for t in range(local.shape[1] - 2, -1, -1):
         now = (local[:, t + 1] * behind) @ step.T
-        behind = np.where((t < lengths - 1)[:, None], now / now.sum(axis=1, keepdims=True), np.float32(1))
+        behind = np.where((t < lengths - 1)[:, None], now / now.sum(axis=1, keepdims=True), after)
         ahead[:, t] *= behind
     return ahead / ahead.sum(axis=2, keepdims=True)
 
@@ -136,7 +181,7 @@ def train(texts: list[tuple[str, str]], rounds: int = 40, run: int = 15, seed: i
     runs = []
     for text, language in texts:
         data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        starts, ends, _ = word_spans(data, np.array([0, len(data)]), LETTER_BYTES) if len(data) else ([], [], None)
+        starts, ends, _ = letter_spans(data, np.array([0, len(data)])) if len(data) else ([], [], None)
         words = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends, strict=True)]
         listed[language].update({w.lower() for w in words})
         while words:

@@ -38,12 +38,15 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``lang_pred`` and ``score``.
+    """One row per document: its id, ``lang_pred``, ``score`` and ``certainty``.
 
     The prediction is the language with the largest mean probability over all
-    words of the whole text, and the score is that mean. A text that is null or
-    has no letter gets ``und`` and 0, as all texts do if the model knows no
-    language. Repeated rows are judged again; an empty table gives no rows.
+    words of the whole text, and the score is that mean. The certainty is the
+    mean probability of each word's own best language, so a clear text in
+    several languages has a high one. Of equal languages the first by name wins.
+    A text that is null or has no letter gets ``und`` and 0, as all texts do if
+    the model knows no language. Repeated rows are judged again; an empty table
+    gives no rows. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
@@ -53,19 +56,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         known = shared.value
         for batch in batches:
             if not known.languages:
-                none = [pa.array([UNKNOWN] * batch.num_rows), pa.array(np.zeros(batch.num_rows))]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *none], ["id", "lang_pred", "score"])
+                none = [pa.array([UNKNOWN] * batch.num_rows), *[pa.array(np.zeros(batch.num_rows))] * 2]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *none], ["id", "lang_pred", "score", "certainty"])
                 continue
             for row, _, _, bounds, each in known.label_words(batch.column("text")):
                 sums = np.concatenate([np.zeros((1, len(known.languages))), np.cumsum(each, axis=0, dtype=np.float64)])
                 words = np.diff(bounds)
+                sure = np.r_[0, np.cumsum(each.max(axis=1), dtype=np.float64)]
+                certainty = np.clip((sure[bounds[1:]] - sure[bounds[:-1]]) / np.maximum(words, 1), 0, 1)
                 mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(words, 1)[:, None]
                 best = mean.argmax(axis=1)
                 names = pa.array([known.languages[b] if n else UNKNOWN for b, n in zip(best, words, strict=True)])
                 score = np.clip(mean[np.arange(len(best)), best], 0, 1)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(words)), names, pa.array(score)], ["id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(words)), names, pa.array(score), pa.array(certainty)], ["id", "lang_pred", "score", "certainty"])
 
-    return rows.mapInArrow(judge, id_schema(docs, id_col, "lang_pred string, score double")).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(judge, id_schema(docs, id_col, "lang_pred string, score double, certainty double")).withColumnRenamed("id", id_col)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from countypulse.llm.crf import _forward_backward, _label
+from countypulse.llm.crf import _chains, _forward_backward, _label, _messages, letter_spans
 from countypulse.llm.language import document_languages, fit_languages, identify_languages
 from tests.conftest import data_dir
 
@@ -15,7 +15,7 @@ def test_forward_backward_matches_all_paths():
     r = np.random.default_rng(2)
     evidence, moves, lengths = r.normal(size=(3, 5, 3)), r.normal(size=(3, 3)), np.array([5, 3, 1])
     both, expected = _forward_backward(evidence, lengths, moves)
-    pairs = np.zeros((3, 3))
+    pairs, ones = np.zeros((3, 3)), np.ones((3, 3), np.float32)
     for k, n in enumerate(lengths):
         paths = list(itertools.product(range(3), repeat=int(n)))
         mass = np.exp([sum(evidence[k, t, p[t]] for t in range(n)) + sum(moves[p[t - 1], p[t]] for t in range(1, n)) for p in paths])
@@ -23,13 +23,34 @@ def test_forward_backward_matches_all_paths():
         for t in range(n):
             want = [sum(m for m, p in zip(mass, paths, strict=True) if p[t] == c) for c in range(3)]
             assert np.allclose(both[k, t], want)
-            assert np.allclose(_label(evidence.astype(np.float32), lengths, moves)[k, t], want, atol=1e-4)
+            assert np.allclose(_label(evidence.astype(np.float32), lengths, moves, ones, ones)[k, t], want, atol=1e-4)
             for m, p in zip(mass, paths, strict=True):
                 if t:
                     pairs[p[t - 1], p[t]] += m
     assert np.allclose(expected, pairs)
 
 
+def test_chains_know_the_whole_text():
+    r = np.random.default_rng(4)
+    texts = [r.normal(size=(n, 3)) for n in (1, 64, 65, 300, 129, 0, 5)]
+    moves = r.normal(size=(3, 3)) + 3 * np.eye(3)
+    sizes = np.array([len(t) for t in texts])
+    padded, lengths, chain, place = _chains(np.concatenate(texts).astype(np.float32), sizes)
+    got = _label(padded, lengths, moves, *_messages(padded, lengths, moves, -(-sizes // 64)))[chain, place]
+    want = np.concatenate([_forward_backward(t[None], np.array([len(t)]), moves)[0][0] for t in texts if len(t)])
+    assert np.allclose(got, want, atol=1e-4)
+
+
+def test_long_runs_of_letters_are_read_whole():
+    texts = ["日本語の文章" * 50, "a" * 48 + "bc", "", "é" * 24 + "é x", "x" + "é" * 30]
+    raw = [t.encode() for t in texts]
+    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.r_[0, np.cumsum(list(map(len, raw)))]
+    starts, ends, bounds = letter_spans(data, offsets)
+    words = [data[a:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)]
+    assert all(len(w.encode()) <= 51 for w in words) and len(words) == bounds[-1]
+    assert ["".join(words[a:b]) for a, b in itertools.pairwise(bounds)] == [t.replace(" ", "") for t in texts]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")

@@ -6,10 +6,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from countypulse.llm import near_duplicates
 from countypulse.llm.arrays import shingles
 from countypulse.llm.components import connected_components
 from countypulse.llm.near_duplicates import document_classes, near_duplicate_classes
 from countypulse.llm.prob_minhash import signatures
+from countypulse.llm.shared import stored
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -100,6 +102,26 @@ def test_original_between_its_copies(spark):
     assert {(r.class_id, r.class_size) for r in got} == {(1, 201)}
 
 
+def test_work_grows_with_the_group(spark, monkeypatch):
+    # Made-up copies of one text, each with one word changed.
+    rows = {}
+    for size in (500, 2000):
+        texts = [" ".join(f"new{k}" if i == k % 190 else f"w{i}" for i in range(200)) for k in range(size)]
+        steps = Counter()
+
+        def counted(df, name, steps=steps):
+            out = stored(df, name)
+            steps[name] += out.count()
+            return out
+
+        monkeypatch.setattr(near_duplicates, "stored", counted)
+        got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+        assert {(r.class_id, r.class_size) for r in got} == {(0, size)}
+        rows[size] = steps
+    for step in ("pairs", "links", "buckets"):
+        assert rows[2000][step] < 6 * rows[500][step], (step, rows)
+
+
 def test_all_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()
     want = brute(sorted((d.doc_id, d.text) for d in docs))
