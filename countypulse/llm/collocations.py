@@ -28,11 +28,11 @@ from countypulse.llm.words import number_words
 from countypulse.operators.ordering import cap_per_group
 
 LEAST, SHARE, MOST = 10, 50, 2000
-_STOP, _WORD = np.zeros(256, np.int64), np.ones(256, bool)
+_STOP, _WORD = np.zeros(256, np.int32), np.ones(256, bool)
 _STOP[[*b".,;:!?", 10, 11, 12, 13]] = 1
 _WORD[[*b".,;:!? \t", 10, 11, 12, 13]] = False
-#: So many runs are counted at a time. Their words and gaps have fewer than 2 ** 21 numbers, so three fit into 64 bits.
-_RUNS, _BITS = (1 << 20) - 2, np.uint64(21)
+#: So many runs are counted at a time, or fewer if their words have too many numbers for three to fit into 64 bits.
+_RUNS, _BITS = 1 << 22, np.uint64(21)
 #: A node with more than this share of a sample's runs is spread over ``_PARTS`` groups.
 _CROWDED, _PARTS = 0.001, 64
 _RUN = "lang string, node string, next string, n bigint"
@@ -42,17 +42,20 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of up to three words from every word on: node, next word and count within a slice of texts."""
     for batch in batches:
         column = batch.column("lang").dictionary_encode()
-        for row, offsets, data in text_slices(batch.column("text"), 1 << 23):
+        for row, offsets, data in text_slices(batch.column("text"), 1 << 24):
             low = LOWER[data]
             starts, ends, bounds = word_spans(low, offsets, _WORD)
-            texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            pieces = np.cumsum(_STOP[low])[starts] if len(starts) else starts
+            texts = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+            pieces = np.cumsum(_STOP[low], dtype=np.int32)[starts] if len(starts) else starts
             goes_on = np.zeros(len(starts) + 2, bool)
             goes_on[: max(len(starts) - 1, 0)] = (pieces[1:] == pieces[:-1]) & (texts[1:] == texts[:-1])
             langs = column.indices.to_numpy()[row + texts]
-            for at in range(0, len(starts), _RUNS):
+            at, n = 0, 0
+            while (at := at + n) < len(starts):
                 n = min(_RUNS, len(starts) - at)
-                numbers, words = number_words(low, starts[at : at + n + 2], ends[at : at + n + 2])
+                while len((numbered := number_words(low, starts[at : at + n + 2], ends[at : at + n + 2]))[1]) >= (1 << 21) - 1:
+                    n //= 2
+                numbers, words = numbered
                 numbers = np.r_[numbers + 1, 0, 0].astype(np.uint64)  # 0: no word
                 second = np.where(goes_on[at : at + n], numbers[1 : n + 1], 0)
                 third = np.where(goes_on[at : at + n] & goes_on[at + 1 : at + n + 1], numbers[2 : n + 2], 0)
@@ -86,7 +89,8 @@ def _graph(texts: DataFrame, least: int) -> DataFrame:
     runs = placed.groupBy("lang", "node", "part", "next").agg(F.sum("n").alias("n"))
     # A filter on the key columns would move below the shuffle, which would then serve this count alone.
     edges = runs.where(F.col("n") >= least).withColumn("words", F.when(F.col("next").isNull(), 0).otherwise(3))
-    flows = runs.groupBy("lang", "node", "part").agg(F.sum("n").alias("n"))
+    flows = placed.groupBy("lang", "node", "part").agg(F.sum("n").alias("n"), F.count("next").alias("edges"))
+    flows = flows.where("edges >= 0")  # always so; it keeps the column, and with it the shuffle that all counts share
     words = flows.groupBy("lang", F.substring_index("node", " ", 1).alias("phrase")).agg(F.sum("n").alias("n"))
     return (
         edges.select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), "n", "words")
