@@ -9,20 +9,21 @@ the weekly panel current:
   earlier batches is dropped.
 * :func:`run_link_stream` keeps the weekly link table complete, including
   late comments and comments made before their author's post: every batch is
-  stored under its id, and the weeks it touches are recomputed from the store
-  and overwritten. Nothing is dropped for lateness.
+  stored under its id, and the weeks it touches are recomputed from the store.
+  All of them are published in one step, so readers never see a half-written
+  week; read the table with :func:`current_links`. Nothing is dropped for
+  lateness.
 
 Both sinks are ``foreachBatch`` functions that are idempotent per batch id, so
 a restart from the checkpoint neither loses nor repeats rows. Both keep only
 the first fetched copy of a record: the earliest-retrieved copy within a
 batch, and none whose id an earlier batch already brought. Earlier ids are
-looked up in an id index partitioned by id range, so a batch reads only the
-ranges its own ids fall in.
+looked up in an id index partitioned by id range; the join prunes it to the
+ranges that the batch's own ids fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +34,11 @@ from countypulse.plans.collection import local_communities
 from countypulse.session import cut_lineage
 from countypulse.sources.activity import earliest_copies
 from countypulse.sources.tables import SCHEMAS
+from countypulse.sources.versions import publish_version, read_current, table_or_none, write_version
 
 RESIDENT_KEY = ["author_id", "home_id", "year", "week"]
 LINK_KEY = ["author_id", "home_id", "year", "week", "community_id"]
+WEEK = ["year", "week"]
 ID_BUCKET = 1_000_000  # ids rise with creation time; copies share an id, hence a bucket
 
 
@@ -53,16 +56,6 @@ def _with_week(df: DataFrame) -> DataFrame:
     return df.withColumn("year", week_year(d).cast("int")).withColumn("week", week_of(d))
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def first_copies(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     """The batch's records that are the first fetched copy of their id, with year and week.
 
@@ -72,11 +65,10 @@ def first_copies(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     spark = batch.sparkSession
     recs = _with_week(batch).withColumn("bucket", F.floor(F.col("activity_id") / ID_BUCKET).cast("long"))
     recs = earliest_copies(recs)
-    seen = _table_or_none(spark, seen_path)
+    seen = table_or_none(spark, seen_path)
     if seen is not None:
-        buckets = [r.bucket for r in recs.select("bucket").distinct().collect()]
-        earlier = seen.filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id)).select("activity_id")
-        recs = recs.join(earlier, "activity_id", "left_anti")
+        earlier = seen.filter(F.col("batch_id") < batch_id).select("bucket", "activity_id")
+        recs = recs.join(earlier, ["bucket", "activity_id"], "left_anti")
     recs = cut_lineage(recs.withColumn("batch_id", F.lit(batch_id).cast("long")))
     recs.select("activity_id", "bucket", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket", "batch_id"
@@ -84,16 +76,6 @@ def first_copies(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     return recs.drop("bucket")
 
 
-def _touched_weeks(recs: DataFrame) -> F.Column | None:
-    weeks = [(r.year, r.week) for r in recs.select("year", "week").distinct().collect()]
-    if not weeks:
-        return None
-    touched = F.lit(False)
-    for y, wk in weeks:
-        touched = touched | ((F.col("year") == y) & (F.col("week") == wk))
-    return touched
-
-
 def append_new_residents(
     batch: DataFrame, batch_id: int, community: DataFrame, state_path: str, table_path: str,
     lateness_seconds: int,
@@ -106,14 +88,14 @@ def append_new_residents(
     """
     spark = batch.sparkSession
     recs = first_copies(batch, batch_id, f"{state_path}/seen")
-    progress = _table_or_none(spark, f"{state_path}/progress")
+    progress = table_or_none(spark, f"{state_path}/progress")
     if progress is not None:
         newest = progress.filter(F.col("batch_id") < batch_id).agg(F.max(F.unix_seconds("max_ts"))).first()[0]
         if newest is not None:
             recs = recs.filter(F.unix_seconds("ts") >= F.lit(newest - lateness_seconds))
     batch.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
         "overwrite"
-    ).partitionBy("batch_id").parquet(f"{state_path}/progress")
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state_path}/progress")
     local = local_communities(community).select(F.col("community_id").alias("home_id"))
     keys = (
         recs.filter((F.col("kind") == "post") & F.col("author_id").isNotNull())
@@ -121,12 +103,9 @@ def append_new_residents(
                 "year", "week")
         .join(local, "home_id").select(*RESIDENT_KEY).distinct()
     )
-    stored = _table_or_none(spark, table_path)
+    stored = table_or_none(spark, table_path)
     if stored is not None:
-        touched = _touched_weeks(keys)
-        if touched is None:
-            return
-        keys = keys.join(stored.filter(touched).select(*RESIDENT_KEY), RESIDENT_KEY, "left_anti")
+        keys = keys.join(stored.select(*RESIDENT_KEY), RESIDENT_KEY, "left_anti")
     keys.write.mode("append").partitionBy("year", "week").parquet(table_path)
 
 
@@ -176,19 +155,28 @@ def weekly_links_from(recs: DataFrame, community: DataFrame) -> DataFrame:
 def store_link_batch(
     batch: DataFrame, batch_id: int, community: DataFrame, store_path: str, seen_path: str, table_path: str
 ) -> None:
-    """Store one batch under its id, then recompute and overwrite the weeks it touches.
+    """Store one batch under its id, then recompute the weeks it touches and publish them together.
 
     The store is partitioned by (year, week, batch_id), so the recompute reads
     only the touched weeks. Rerunning a batch rewrites the same partitions.
     """
     spark = batch.sparkSession
     recs = first_copies(batch, batch_id, seen_path)
-    recs.write.mode("overwrite").partitionBy("year", "week", "batch_id").parquet(store_path)
-    touched = _touched_weeks(recs)
-    if touched is None:
+    if recs.isEmpty():
         return
-    stored = spark.read.parquet(store_path).filter(touched)
-    weekly_links_from(stored, community).write.mode("overwrite").partitionBy("year", "week").parquet(table_path)
+    recs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "week", "batch_id").parquet(store_path)
+    touched = recs.select("year", "week").distinct()
+    stored = spark.read.parquet(store_path).where(F.col("batch_id") <= batch_id).join(F.broadcast(touched), WEEK, "left_semi")
+    write_version(weekly_links_from(stored, community), table_path, batch_id, WEEK)
+    publish_version(touched, table_path, batch_id, WEEK)
+
+
+def current_links(spark: SparkSession, table_path: str) -> DataFrame:
+    """The published weekly links; none before the first batch."""
+    links = read_current(spark, table_path, WEEK)
+    if links is None:
+        return spark.createDataFrame([], "author_id string, home_id string, year int, week int, community_id string")
+    return links.select(*LINK_KEY)
 
 
 def run_link_stream(
