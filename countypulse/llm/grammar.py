@@ -2,7 +2,8 @@
 
 Each round counts all neighbouring pairs, gives the frequent ones a rule each
 and replaces their occurrences from left to right. A rule's two sides may be
-rules of earlier rounds, so after three rounds a symbol stands for up to eight ids.
+rules of earlier rounds. Rounds go on until no pair is frequent, so a long passage
+that repeats often enough shrinks to few symbols.
 """
 
 from __future__ import annotations
@@ -12,13 +13,11 @@ import numpy as np
 SLOTS = np.uint64(1 << 16)
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 3, rules_per_round: int = 3000, min_count: int = 16) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first_rule: int, rules_per_round: int = 3000, min_count: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Return (symbols, rules); rule ``k`` stands for the pair ``rules[k]`` and is written ``first_rule + k``."""
     symbols, rules = ids.astype(np.int64), []
     size = first_rule
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1] << 24 | symbols[1:]
         ordered = np.sort(pairs)
         at = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])

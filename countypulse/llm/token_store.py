@@ -80,13 +80,35 @@ def decode_shard(symbols: bytes, rules: bytes, expansions: bytes, start: int = 0
     return expand(np.frombuffer(symbols, "<u4"), np.frombuffer(rules, "<u4").reshape(-1, 2), lengths, FIRST_RULE, start, stop)
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a store: ``doc_id``, ``start`` (ids of all documents before
-    it), ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit ids)."""
+def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
+    """All shards with ``start``, the number of ids before them in the whole store."""
     shards = spark.read.schema(SHARD).parquet(path)
     # One row per written partition, however many documents there are.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
+    return shards.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("before"))
+
+
+def read_id_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """Ids ``start`` to ``stop`` of a store as consecutive pieces: ``start`` and ``tokens``.
+
+    Only shards that touch the range are decoded, and of those only the symbols that do.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch.to_pylist():
+                first = max(start - x["start"], 0)
+                tokens = decode_shard(x["symbols"], x["rules"], x["expansions"], first, stop - x["start"])
+                yield pa.RecordBatch.from_arrays([pa.array([x["start"] + first]), pa.array([tokens.astype("<u4").tobytes()])], ["start", "tokens"])
+
+    touched = _placed_shards(spark, path).where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start) & F.lit(start < stop))
+    return touched.select("start", "symbols", "rules", "expansions").mapInArrow(cut, "start bigint, tokens binary")
+
+
+def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of a store: ``doc_id``, ``start`` (ids of all documents before
+    it), ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit ids)."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +126,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     start = pa.array(x["start"].as_py() + ends[at] - lengths[at])
                     yield pa.RecordBatch.from_arrays([x["doc_ids"].values[at], start, pa.array(lengths[at]), binary], ["doc_id", "start", "n_tokens", "tokens"])
 
-    joined = shards.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("before"))
-    return joined.mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, tokens binary")
+    return _placed_shards(spark, path).mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, tokens binary")
 
 
 def token_file_digest(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -59,14 +59,13 @@ def _lower_text(piece: str) -> str:
 
 
 class TextEncoder:
-    """Encodes text columns; control strings inside a text are ordinary text."""
+    """Encodes text columns exactly as the tokenizer does whole texts, control strings included."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.spell = next((f for f in (_byte_text, _lower_text) if all(self._merge(f(w)) == self._whole([w])[0] for w in _PROBES)), None)
         self.table = SpanTable(self._add, self._clear)
         self._clear()
@@ -100,7 +99,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array, end_id: int):
         """Yield (first row, ids, offsets) per slice; ``end_id`` closes every text."""
-        for row, offsets, data in text_slices(column):
+        for row, offsets, data in text_slices(column, 1 << 23):
             starts = _cuts(data, offsets)
             pieces = self.table.lookup(data, starts, np.r_[starts[1:], len(data)].astype(np.int64))
             lengths = self.lengths[pieces]

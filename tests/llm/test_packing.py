@@ -16,7 +16,6 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def check(rows, texts, capacity, end_id=0):
     t = Tokenizer.from_file(BYTES)
-    t.encode_special_tokens = True
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         docs[r.doc_id].append((r.start, np.frombuffer(r.tokens, "<u4").tolist(), r.doc_tokens, r.length))

@@ -8,17 +8,18 @@ import pytest
 from tokenizers import Tokenizer
 
 from countypulse.llm.grammar import compress, expand, expansion_lengths
-from countypulse.llm.token_store import read_token_store, token_file_digest, write_token_store
+from countypulse.llm.token_store import read_id_range, read_token_store, token_file_digest, write_token_store
 from tests.conftest import data_dir
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+#: Two made-up texts whose letters follow the parity of bits in their place. Simple sums over them are equal.
+TWINS = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(2048)) for k in (0, 1)]
 #: Made-up texts with odd spacing, signs and scripts.
-ODD = ["", None, "  a  b\n\n c\t d . , x.y,z 's 'tis l'été, où É. × , ×. ÷, a×,b", "<|endoftext|> \"x\"", "é. ≠ .̸ Á ,́", "x!\x1c y ?\x1f\n z", "ΑΣ ΣΑΣ. ß İ", "the " * 3000, "\U0001f600 ok."]
+ODD = ["", None, "  a  b\n\n c\t d . , x.y,z 's 'tis l'été, où É. × , ×. ÷, a×,b", "<|endoftext|> \"x\"", "é. ≠ .̸ Á ,́", "x!\x1c y ?\x1f\n z", "ΑΣ ΣΑΣ. ß İ", "the " * 3000, "\U0001f600 ok.", "hello <|startoftext|> world  <|endoftext|>, x<|endoftext|>y <|endoftext", *TWINS]
 
 
 def expected(texts, end_id=1):
     t = Tokenizer.from_file(WORDS)
-    t.encode_special_tokens = True
     return [[*t.encode(x or "", add_special_tokens=False).ids, end_id] for x in texts]
 
 
@@ -46,6 +47,23 @@ def test_store_of_odd_rows(spark, scratch):
     assert [r.start for r in got] == [sum(map(len, want[:i])) for i in range(len(want))]
 
 
+def test_any_range_of_ids(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i} of the day, " * (i % 40)) for i in range(300)], "doc_id long, text string")
+    write_token_store(docs.repartition(4), f"{scratch}/ranges", WORDS, end_id=1, shard_tokens=700)
+    ids = [i for r in read_token_store(spark, f"{scratch}/ranges").orderBy("start").collect() for i in np.frombuffer(r.tokens, "<u4").tolist()]
+    for start, stop in ((0, 1), (699, 2105), (5, 5), (len(ids) - 3, len(ids) + 9), (0, len(ids))):
+        parts = read_id_range(spark, f"{scratch}/ranges", start, stop).orderBy("start").collect()
+        assert [i for r in parts for i in np.frombuffer(r.tokens, "<u4").tolist()] == ids[start:stop]
+        assert not parts or parts[0].start == start
+
+
+def test_long_repeats_become_few_symbols():
+    ids = np.tile(np.random.default_rng(6).permutation(500), 40)
+    symbols, rules = compress(ids, 1000)
+    assert len(symbols) < len(ids) / 15 and expansion_lengths(rules, 1000).max() >= 16
+    assert expand(symbols, rules, expansion_lengths(rules, 1000), 1000).tolist() == ids.tolist()
+
+
 def test_empty_table(spark, scratch):
     write_token_store(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", WORDS, end_id=1)
     assert read_token_store(spark, f"{scratch}/none").count() == 0
