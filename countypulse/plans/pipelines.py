@@ -9,7 +9,6 @@ rerun or a resumed run leaves every other partition as it was.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,18 +95,20 @@ def write_yearly_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None
     """Insert new yearly residents (stored homes win) and their links, unique per author, community, year."""
     t = Tables(spark, data_dir)
     comments, homes = yearly_homes(t.activity, t.community, t.place_directory)
-    res_path, link_path = f"{out_dir}/residents", f"{out_dir}/links"
-    try:
-        stored = spark.read.parquet(res_path)
-    except AnalysisException:
-        stored = None
+    stored, stored_links = (stored_table(spark, f"{out_dir}/{name}") for name in ("residents", "links"))
     if stored is not None:
-        homes = cut_lineage(stored.unionByName(homes.join(stored.select("author_id"), "author_id", "left_anti")))
-    homes.write.mode("overwrite").parquet(res_path)
+        homes = stored.unionByName(homes.join(stored.select("author_id"), "author_id", "left_anti"))
+    homes = cut_lineage(homes)
     links = comments.join(homes, "author_id").filter(F.col("year") >= F.col("home_year")).select(
-        "author_id", "community_id", "year"
+        "author_id", "community_id", F.col("year").cast("int").alias("year")
     ).distinct()
-    links.write.mode("overwrite").partitionBy("year").parquet(link_path)
+    if stored_links is not None:
+        # Only years with new links are written again, with the links they had.
+        earlier = stored_links.select(*links.columns)
+        new = cut_lineage(links.join(earlier, links.columns, "left_anti"))
+        links = cut_lineage(earlier.join(F.broadcast(new.select("year").distinct()), "year", "left_semi").unionByName(new))
+    homes.write.mode("overwrite").parquet(f"{out_dir}/residents")
+    links.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{out_dir}/links")
 
 
 # ---------------------------------------------------------------- weekly matrices
@@ -130,7 +131,7 @@ def county_week_matrices(
     columns are every linked community in id order. Cells are partially
     aggregated before the shuffle on (year, week, row, col).
     """
-    links = weekly_links(activity, community)
+    links = cut_lineage(weekly_links(activity, community))
     c_index = county_index(county)
     m_index = dense_index(links.select("community_id").distinct(), ["community_id"], name="col")
     home_code = county.select("county_id", pad_fips("fips").alias("fips")).filter(F.col("fips").isNotNull())
@@ -155,8 +156,8 @@ def county_week_matrix_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_county_week_matrices(spark: SparkSession, data_dir: str, out_dir: str, weeks: int = 52) -> None:
     """Write both index tables, the cells partitioned by year and week, and a shape per week.
 
-    The shape table lists every week 1..``weeks`` of every year seen, empty
-    weeks included, with the matrix dimensions and its stored cell count.
+    The shape table lists every week 1..``weeks`` of every year that has a cell,
+    empty weeks included, with the matrix dimensions and its stored cell count.
     """
     t = Tables(spark, data_dir)
     cells, c_index, m_index = county_week_matrices(t.activity, t.community, t.county, weeks)
@@ -168,7 +169,7 @@ def write_county_week_matrices(spark: SparkSession, data_dir: str, out_dir: str,
     cells.write.mode("overwrite").partitionBy("year", "week").parquet(f"{out_dir}/cells")
     n_rows = c_index.agg(F.count(F.lit(1))).scalar()
     n_cols = m_index.agg(F.count(F.lit(1))).scalar()
-    years = records(t.activity).select(F.col("year").cast("int").alias("year")).distinct()
+    years = cells.select("year").distinct()
     grid = years.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
     nnz = cells.groupBy("year", "week").agg(F.count(F.lit(1)).alias("cells"))
     grid.join(nnz, ["year", "week"], "left").select(
@@ -210,12 +211,12 @@ ORDER BY 1, 2, 3, 4
 
 
 def _surrogate_residents(rows: DataFrame, key: list[str], stored: DataFrame | None) -> DataFrame:
-    """Residents with ids: stored ones keep theirs, new ones are numbered after the largest."""
-    residents = rows.select(*key).distinct()
+    """Residents with ids and visits: stored ones keep theirs, new ones are numbered after the largest."""
+    residents = rows.select(*key).distinct().withColumn("visits", F.lit(0).cast("long"))
     base, kept = 0, None
     if stored is not None:
         base = stored.agg(F.max("resident_id")).first()[0] or 0
-        kept = cut_lineage(stored.select(*key, "resident_id").join(residents, key, "left_semi"))
+        kept = cut_lineage(stored.select(*key, "visits", "resident_id").join(residents, key, "left_semi"))
         residents = residents.join(kept, key, "left_anti")
     new = dense_index(residents, key, name="_i").withColumn("resident_id", (F.col("_i") + base + 1).cast("long")).drop("_i")
     return new if kept is None else new.unionByName(kept)
@@ -236,7 +237,7 @@ def write_weekly_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None
     authors = rows.groupBy("author_id").agg(F.min("author").alias("author"))
     residents.join(authors, "author_id").select(
         "resident_id", "author_id", "author", "home_id", F.lit("week").alias("grain"), "year",
-        F.col("week").alias("period"), F.lit(0).cast("long").alias("visits"), "week",
+        F.col("week").alias("period"), "visits", "week",
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "week").parquet(f"{out_dir}/residents")
     rows.filter(F.col("community_id").isNotNull()).join(residents, key).select(
         "resident_id", "community_id", F.lit("week").alias("grain"), "year",
@@ -253,7 +254,7 @@ def write_daily_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     residents = _surrogate_residents(rows, key, stored_table(spark, f"{out_dir}/residents"))
     residents.select(
         "resident_id", "author_id", "home_id", F.lit("day").alias("grain"), "year",
-        F.col("day").alias("period"), F.lit(0).cast("long").alias("visits"), "day",
+        F.col("day").alias("period"), "visits", "day",
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "day").parquet(f"{out_dir}/residents")
     rows.filter(F.col("community_id").isNotNull()).join(residents, key).select(
         "resident_id", "community_id", F.lit("day").alias("grain"), "year", F.col("day").alias("period"), "day",

@@ -58,17 +58,21 @@ def report_date(file_name_col) -> F.Column:
 def report_headers(spark: SparkSession, folder: str) -> DataFrame:
     """(header, file_path, file_name) of each ``*.csv`` report file under ``folder``.
 
-    A distributed text scan keeps only header lines (they start with a known
-    first column; a byte-order mark is ignored), one per file.
+    A distributed text scan takes the first line of each file; a byte-order mark
+    is ignored. A file with an unknown header is an error that names it.
     """
     lines = spark.read.text(f"{folder.rstrip('/')}/*.csv").select(
         F.regexp_replace("value", "^\ufeff", "").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line_id"),
     )
-    return lines.filter(F.col("line").rlike("^(FIPS|Province/State|Province_State),")).select(
-        F.regexp_replace("line", "\r$", "").alias("header"), "file_path", "file_name"
-    )
+    first = lines.where(F.col("start") == 0).groupBy("file_path", "file_name").agg(F.min_by("line", "line_id").alias("line"))
+    first = first.select(F.regexp_replace("line", "\r$", "").alias("header"), "file_path", "file_name")
+    known = F.col("header").rlike("^(FIPS|Province/State|Province_State),")
+    message = F.concat(F.lit("unknown header in report file "), F.col("file_name"))
+    return first.withColumn("header", F.when(known, F.col("header")).otherwise(F.raise_error(message)))
 
 
 def read_daily_reports(

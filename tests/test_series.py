@@ -77,3 +77,11 @@ def test_raw_reports_with_header_drift(spark):
         (dt.datetime(2020, 4, 12), None, "Alabama", 3, 0, False),
     ], key=lambda r: tuple((x is None, str(x)) for x in r))
     assert read_daily_reports(spark, folder, start="2020-03-01", end="2020-03-31").count() == 1
+
+
+def test_unknown_report_header_is_an_error(spark, tmp_path):
+    (tmp_path / "03-01-2020.csv").write_text("Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\nOhio,US,x,1,0,0\n")
+    assert read_daily_reports(spark, str(tmp_path)).count() == 1
+    (tmp_path / "03-02-2020.csv").write_text("County,Cases\nFIPS,1\n")
+    with pytest.raises(Exception, match="03-02-2020.csv"):
+        read_daily_reports(spark, str(tmp_path))
