@@ -12,8 +12,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from countypulse.llm.words import number_words
-
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 1 << 15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -117,26 +115,45 @@ class SpanTable:
     """Numbers for byte strings, remembered across batches of one Python worker.
 
     ``add`` gets the texts not seen before and stores whatever belongs to them
-    in the order given. Texts are compared byte by byte. Beyond ``most`` texts or
-    ``most_bytes`` bytes the table starts afresh.
+    in the order given. Beyond ``most`` entries the table starts afresh. Only
+    short texts are looked up by their hash; a longer one is new every time,
+    since different long texts with a regular pattern can have equal hashes.
     """
 
-    def __init__(self, add: Callable[[list[str]], None], clear: Callable[[], None], most: int = 1 << 19, most_bytes: int = 1 << 25):
-        self.add, self.clear, self.most, self.most_bytes = add, clear, most, most_bytes
-        self.known: dict[bytes, int] = {}
-        self.bytes = 0
+    LONGEST = 128
+
+    def __init__(self, add: Callable[[list[str]], None], clear: Callable[[], None], slots: int = 1 << 21, most: int = 1 << 21):
+        self.add, self.clear, self.most = add, clear, most
+        self.keys, self.numbers, self.mask = np.zeros(slots, np.uint64), np.zeros(slots, np.int32), np.uint64(slots - 1)
+        self.size = self.long_bytes = 0
 
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        own, texts = number_words(data, starts, ends)
-        used = np.flatnonzero(np.bincount(own, minlength=len(texts)))
-        names = texts.take(pa.array(used)).cast(pa.binary()).to_pylist()
-        if len(self.known) > self.most or self.bytes > self.most_bytes:
-            self.known, self.bytes = {}, 0
+        hashes = hash_spans(data, starts, ends) | np.uint64(1)
+        if self.size > self.most or self.long_bytes > self.most * 16:
+            self.keys[:], self.size, self.long_bytes = 0, 0, 0
             self.clear()
-        new = [n for n in names if n not in self.known]
-        self.add([n.decode("utf-8", "replace") for n in new])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.bytes += sum(map(len, new))
-        numbers = np.zeros(len(texts), np.int64)
-        numbers[used] = [self.known[n] for n in names]
-        return numbers[own]
+        slots = (hashes >> np.uint64(8)) & self.mask
+        out = self.numbers[slots]
+        long = ends - starts > self.LONGEST
+        miss = np.flatnonzero((self.keys[slots] != hashes) & ~long)
+        other = (hashes[miss] >> np.uint64(40)) & self.mask
+        out[miss] = self.numbers[other]
+        miss = miss[self.keys[other] != hashes[miss]]
+        if len(miss):
+            new, at, back = np.unique(hashes[miss], return_index=True, return_inverse=True)
+            view = memoryview(np.ascontiguousarray(data))
+            spans = zip(starts[miss[at]].tolist(), ends[miss[at]].tolist(), strict=True)
+            self.add([str(view[s:e], "utf-8", "replace") for s, e in spans])
+            numbers = np.arange(self.size, self.size + len(new), dtype=np.int32)
+            out[miss] = numbers[back]
+            self.size += len(new)
+            slots = (new >> np.uint64(8)) & self.mask
+            slots = np.where(self.keys[slots] == 0, slots, (new >> np.uint64(40)) & self.mask)
+            # Of several new texts for one slot only one is kept; both arrays must keep the same one.
+            _, one = np.unique(slots, return_index=True)
+            self.keys[slots[one]], self.numbers[slots[one]] = new[one], numbers[one]
+        if len(at := np.flatnonzero(long)):
+            self.add([data[starts[k] : ends[k]].tobytes().decode("utf-8", "replace") for k in at])
+            out[at] = np.arange(self.size, self.size + len(at), dtype=np.int32)
+            self.size, self.long_bytes = self.size + len(at), self.long_bytes + int((ends - starts)[at].sum())
+        return out
