@@ -33,6 +33,8 @@ _STOP[[*b".,;:!?", 10, 11, 12, 13]] = 1
 _WORD[[*b".,;:!? \t", 10, 11, 12, 13]] = False
 #: So many runs are counted at a time, or fewer if their words have too many numbers for three to fit into 64 bits.
 _RUNS, _BITS = 1 << 22, np.uint64(21)
+#: Rows that leave a worker at once.
+_ROWS = 1 << 17
 #: A node with more than this share of a sample's runs is spread over ``_PARTS`` groups.
 _CROWDED, _PARTS = 0.001, 64
 _RUN = "lang string, node string, next string, n bigint"
@@ -42,7 +44,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of up to three words from every word on: node, next word and count within a slice of texts."""
     for batch in batches:
         column = batch.column("lang").dictionary_encode()
-        for row, offsets, data in text_slices(batch.column("text"), 1 << 24):
+        for row, offsets, data in text_slices(batch.column("text"), 12 << 20):
             low = LOWER[data]
             starts, ends, bounds = word_spans(low, offsets, _WORD)
             texts = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
@@ -61,11 +63,13 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 third = np.where(goes_on[at : at + n] & goes_on[at + 1 : at + n + 1], numbers[2 : n + 2], 0)
                 keys = (numbers[:n] << _BITS | second) << _BITS | third
                 for lang in np.unique(langs[at : at + n]):
-                    runs, counts = np.unique(keys[langs[at : at + n] == lang], return_counts=True)
-                    first, second, third = (_words(words, runs >> (_BITS * np.uint64(k))) for k in (2, 1, 0))
-                    node = pc.binary_join_element_wise(first, second, " ", null_handling="skip")
-                    name = column.dictionary.take(pa.array(np.full(len(runs), lang)))
-                    yield pa.RecordBatch.from_arrays([name, node, third, pa.array(counts)], ["lang", "node", "next", "n"])
+                    found, sizes = np.unique(keys[langs[at : at + n] == lang], return_counts=True)
+                    for k in range(0, len(found), _ROWS):
+                        runs, counts = found[k : k + _ROWS], sizes[k : k + _ROWS]
+                        first, second, third = (_words(words, runs >> (_BITS * np.uint64(back))) for back in (2, 1, 0))
+                        node = pc.binary_join_element_wise(first, second, " ", null_handling="skip")
+                        name = column.dictionary.take(pa.array(np.full(len(runs), lang)))
+                        yield pa.RecordBatch.from_arrays([name, node, third, pa.array(counts)], ["lang", "node", "next", "n"])
 
 
 def _words(words: pa.Array, numbers: np.ndarray) -> pa.Array:
