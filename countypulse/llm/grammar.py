@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SLOTS = np.uint64(1 << 16)
+SLOT_BITS = 18
 
 
 def compress(ids: np.ndarray, first_rule: int, rules_per_round: int = 3000, min_count: int = 16) -> tuple[np.ndarray, np.ndarray]:
@@ -19,7 +19,13 @@ def compress(ids: np.ndarray, first_rule: int, rules_per_round: int = 3000, min_
     size = first_rule
     while len(symbols) > 1:
         pairs = symbols[:-1] << 24 | symbols[1:]
-        ordered = np.sort(pairs)
+        # Only pairs whose slot is met often enough can be frequent; later rounds have few of them.
+        slots = _slot(pairs)
+        maybe = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= min_count)[slots])
+        if not len(maybe):
+            break
+        some = pairs[maybe]
+        ordered = np.sort(some)
         at = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         counts = np.diff(np.r_[at, len(ordered)])
         often = np.flatnonzero(counts >= min_count)
@@ -27,12 +33,12 @@ def compress(ids: np.ndarray, first_rule: int, rules_per_round: int = 3000, min_
         if not len(often):
             break
         chosen = np.sort(ordered[at[often]])
-        # A small table answers "is this pair chosen" for most pairs; ties in it are searched for.
-        seen = np.zeros(int(SLOTS), bool)
+        seen = np.zeros(1 << SLOT_BITS, bool)
         seen[_slot(chosen)] = True
-        maybe = np.flatnonzero(seen[_slot(pairs)])
-        rank = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
-        hit = chosen[rank] == pairs[maybe]
+        likely = seen[slots[maybe]]
+        maybe, some = maybe[likely], some[likely]
+        rank = np.minimum(np.searchsorted(chosen, some), len(chosen) - 1)
+        hit = chosen[rank] == some
         places, rank = maybe[hit], rank[hit]
         # Overlapping pairs form runs of consecutive places; every other one of a run is replaced.
         begins = np.r_[True, np.diff(places) != 1]
@@ -49,7 +55,7 @@ def compress(ids: np.ndarray, first_rule: int, rules_per_round: int = 3000, min_
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+    return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
