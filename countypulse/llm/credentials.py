@@ -10,6 +10,8 @@ expression; each document is searched where it lies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ ENDPOINT = r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+"
 LONG, WEAK = 12, 6
 SCOPE = 300
 _BLOCK = 64
+#: Steps of a binary search; a text of the largest possible size has fewer parts than their sum.
+_HALVES = [1 << k for k in range(28, -1, -1)]
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -47,13 +51,21 @@ def _blocks(step: Column) -> Column:
     return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda b: _total(F.slice(step, b * _BLOCK + 1, _BLOCK)))).otherwise(F.array().cast("array<int>"))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often lambdas in ``body`` use it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _spans(kind: str, found: Column, step: Column, before: Column) -> Column:
-    def span(text: Column, i: Column) -> Column:
-        block = F.floor(i / _BLOCK).cast("int")
-        start = F.get(before, block) + _total(F.slice(step, block * _BLOCK + 1, i % _BLOCK + 1))
-        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(text)).alias("end"), text.alias("text"))
+    def place(steps: Column, sums: Column) -> Callable[[Column, Column], Column]:
+        def span(text: Column, i: Column) -> Column:
+            block = F.floor(i / _BLOCK).cast("int")
+            start = F.get(sums, block) + _total(F.slice(steps, block * _BLOCK + 1, i % _BLOCK + 1))
+            return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(text)).alias("end"), text.alias("text"))
 
-    return F.transform(found, span)
+        return span
+
+    return _bound(step, lambda steps: _bound(before, lambda sums: F.transform(found, place(steps, sums))))
 
 
 def _located(rows: DataFrame, patterns: dict[str, tuple[str, Column]]) -> DataFrame:
@@ -87,7 +99,8 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id"
     rows = rows.withColumns({"assign": F.filter("assign", lambda s: value(s) >= LONG), "weak": F.filter("assign", lambda s: value(s).between(WEAK, LONG - 1))})
     some = F.size("weak") > 0
     rows = _located(rows, {"account": (ACCOUNT, some), "endpoint": (ENDPOINT, some)})
-    linked = F.filter("weak", lambda w: F.exists("account", _near(w, scope)) & F.exists("endpoint", _near(w, scope)))
+    near = lambda accounts, endpoints: F.filter("weak", lambda w: _meets(accounts, w, scope) & _meets(endpoints, w, scope))
+    linked = _bound(F.col("account"), lambda a: _bound(F.col("endpoint"), lambda e: near(a, e)))
     linked = F.transform(linked, lambda s: s.withField("rank", F.lit(KINDS.index("linked"))))
     spans = F.array_sort(F.concat("assign", "access", "hex", linked))
     kind = F.array(*map(F.lit, KINDS))
@@ -95,8 +108,14 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id"
     return rows.select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
-def _near(weak: Column, scope: int):
-    return lambda part: (part["start"] < weak["end"] + scope) & (part["end"] > weak["start"] - scope)
+def _meets(parts: Column, weak: Column, scope: int) -> Column:
+    """Whether one of ``parts``, which are in order and apart, reaches into the scope around ``weak``.
+
+    A binary search finds how many parts start before the scope's end. The last of them reaches furthest.
+    """
+    starts_before = lambda n: F.coalesce(F.get(parts, n - 1)["start"] < weak["end"] + scope, F.lit(False))
+    count = F.aggregate(F.array(*map(F.lit, _HALVES)), F.lit(0), lambda n, half: F.when(starts_before(n + half), n + half).otherwise(n))
+    return F.coalesce(F.get(parts, count - 1)["end"] > weak["start"] - scope, F.lit(False))
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
