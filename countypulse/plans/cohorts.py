@@ -271,6 +271,11 @@ def communities_with_throughput(spark: SparkSession, data_dir: str) -> DataFrame
     return update_from(t.community, est, "community_id", ["volume_mean", "volume_var"], "_o")
 
 
+def write_throughput(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the community table with its volume estimates brought up to date."""
+    communities_with_throughput(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/community.parquet")
+
+
 WEEKLY_THROUGHPUT_ESTIMATE_SQL = "WITH " + _dedup_sql() + """,
 loc AS (SELECT community_id AS cid FROM community WHERE county_id IS NOT NULL),
 cnt AS (

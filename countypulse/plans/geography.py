@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from countypulse.functions.columns import clean_county_name, name_key, pad_fips, url_slug
 from countypulse.operators.merge import update_from
 from countypulse.operators.ordering import dense_index
+from countypulse.session import cut_lineage
 from countypulse.sources.tables import Tables
 
 
@@ -243,6 +244,26 @@ def location_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_location_assignment(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the numbered counties and the community table that refers to them.
+
+    ``county`` has one row per county found, named as most of its communities'
+    rows name it (ties: the first spelling). In ``community`` only ``county_id``
+    changes. Communities that the directory does not place get none, as their
+    old ids would name other counties.
+    """
+    t = Tables(spark, data_dir)
+    placed = cut_lineage(assign_locations(t.place_directory, t.community, t.geo_hits, t.geo_places, t.county))
+    names = placed.where(F.col("county_id").isNotNull()).groupBy("county_id", "state", "county_name", "fips").agg(F.count("*").alias("_n"))
+    best = Window.partitionBy("county_id").orderBy(F.col("_n").desc(), "county_name")
+    counties = names.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_n", "_r")
+    counties.write.mode("overwrite").parquet(f"{out_dir}/county.parquet")
+    community = t.community
+    community.drop("county_id").join(placed.select("community_id", "county_id"), "community_id", "left").select(
+        *community.columns
+    ).write.mode("overwrite").parquet(f"{out_dir}/community.parquet")
+
+
 LOOSE_KEY_SQL = "lower(strip_accents(replace({x}, '''', '')))"
 
 LOCATION_ASSIGNMENT_SQL = "WITH " + BEST_HIT_SQL.replace("FROM place_directory d", "FROM first_rows d") .replace(
