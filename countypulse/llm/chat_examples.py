@@ -5,10 +5,9 @@ Template: every turn reads ``<|turn|>role`` and a line feed, then the text, then
 instruction, so a backslash goes after their first character; backslashes
 double, which makes the escape reversible.
 
-Every assistant reply is an example of its own: all turns before it are its
-context and only the reply is trained on. An example's text always begins with
-the previous example's, so each row stores just what it adds, and a
-conversation takes space in proportion to its length, not to its square.
+Every assistant reply is an example of its own: its text holds all turns before
+it as context, then the reply, and only the reply is trained on. The examples of
+a conversation thus take space in proportion to its length times its replies.
 """
 
 from __future__ import annotations
@@ -25,7 +24,9 @@ TURN, END = "<|turn|>", "<|end|>"
 #: Control strings of common chat templates, or what they begin with.
 CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _ROLE = re.compile(r"((?:[^\\\n]++|\\.)*+)\n", re.DOTALL)
-EXAMPLES = "conv_id bigint, example bigint, added string, context_chars bigint, loss_start bigint, loss_end bigint"
+EXAMPLES = "conv_id bigint, example bigint, text string, loss_start bigint, loss_end bigint"
+#: Examples are handed on once they hold so many characters together.
+BATCH_CHARS = 1 << 22
 
 
 def escape(text: str) -> str:
@@ -59,12 +60,11 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
 def reply_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per assistant turn of every conversation, plus one for turns after the last.
 
-    ``added`` is the example's text after that of the conversation's earlier
-    examples, which hold ``context_chars`` characters. ``loss_start`` and
-    ``loss_end`` bound the reply within ``added``; they are null in a row
-    without a reply. Turns are ordered by number, role and text, nulls first; a
-    null role or text is empty; repeated turns all count; rows with a null
-    conversation form one conversation. An empty table gives no rows.
+    ``text`` is the whole example: all turns from the conversation's first one on,
+    the reply last. ``loss_start`` and ``loss_end`` bound the reply within it; they
+    are null in a row without a reply. Turns are ordered by number, role and text,
+    nulls first; a null role or text is empty; repeated turns all count; rows with
+    a null conversation form one conversation. An empty table gives no rows.
     """
     rows = turns.select(F.col(conv_col).cast("bigint").alias("conv"), F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), F.lit("")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = rows.repartition("conv").sortWithinPartitions("conv", "turn", "role", "text")
@@ -72,88 +72,72 @@ def reply_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Rows come conversation by conversation, so only one example is held at a time.
-    conv, number, before, parts, size, out = None, 0, 0, [], 0, []
+    # Rows come conversation by conversation, so only one context is held at a time.
+    conv, number, context, later, out, size = None, 0, "", [], [], 0
     for batch in batches:
         for now, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv", "role", "text")), strict=True):
             if now != conv:
-                if parts:
-                    out.append((conv, number, "".join(parts), before, None, None))
-                conv, number, before, parts, size = now, 0, 0, [], 0
+                if later:
+                    out.append((conv, number, context + "".join(later), None, None))
+                conv, number, context, later = now, 0, "", []
             turn, start, end = format_turn(role, text)
-            parts.append(turn)
+            later.append(turn)
             if role == "assistant":
-                out.append((conv, number, "".join(parts), before, size + start, size + end))
-                number, before, parts, size = number + 1, before + size + len(turn), [], 0
-            else:
-                size += len(turn)
-        if out:
-            yield _rows(out)
-            out = []
-    if parts:
-        yield _rows([(conv, number, "".join(parts), before, None, None)])
+                context, later = context + "".join(later), []
+                before = len(context) - len(turn)
+                out.append((conv, number, context, before + start, before + end))
+                number, size = number + 1, size + len(context)
+            if size > BATCH_CHARS:
+                yield _rows(out)
+                out, size = [], 0
+    if later:
+        out.append((conv, number, context + "".join(later), None, None))
+    if out:
+        yield _rows(out)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    names = ["conv_id", "example", "added", "context_chars", "loss_start", "loss_end"]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "added" else pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)], names)
+    names = ["conv_id", "example", "text", "loss_start", "loss_end"]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "text" else pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)], names)
 
 
 def full_texts(examples: DataFrame) -> DataFrame:
-    """Write out every example in full: context, prompt and reply in one text.
-
-    Adds up to the square of a conversation's length; bounds of the reply count
-    from the start of the full text. Rows without a reply are left out.
-    """
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conv, text = None, ""
-        for batch in batches:
-            for r in batch.to_pylist():
-                text = (text if r["example"] and r["conv_id"] == conv else "") + r["added"]
-                conv = r["conv_id"]
-                if r["loss_start"] is not None:
-                    yield pa.RecordBatch.from_pylist([{"conv_id": conv, "example": r["example"], "text": text, "loss_start": r["context_chars"] + r["loss_start"], "loss_end": r["context_chars"] + r["loss_end"]}], schema)
-
-    schema = pa.schema([("conv_id", pa.int64()), ("example", pa.int64()), ("text", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())])
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
-    return ordered.mapInArrow(join, "conv_id bigint, example bigint, text string, loss_start bigint, loss_end bigint")
+    """The examples to train on: those with a reply."""
+    return examples.where("loss_start IS NOT NULL")
 
 
 def describe_examples(examples: DataFrame) -> DataFrame:
     """Read formatted examples back and describe each conversation.
 
-    Turns are parsed from the formatted text and digested one after the other;
-    what the loss covers is cut out by its bounds.
+    Turns are parsed from the examples' texts, and replies are cut out by the bounds
+    of the loss. The last example holds all turns of its conversation, so
+    ``n_turns``, ``turns_sha256`` and ``formatted_chars`` are that one's; the loss
+    figures cover the replies of all examples in order.
     """
+    read = examples.mapInArrow(_read, "conv_id bigint, example bigint, turns bigint, digest string, reply string, chars bigint")
+    last = F.max_by(F.struct("turns", "digest", "chars"), "example").alias("last")
+    replies = F.transform(F.array_sort(F.collect_list(F.struct("example", "reply"))), lambda e: e["reply"])
+    found = read.groupBy("conv_id").agg(last, F.array_join(replies, "").alias("loss"))
+    return found.select(
+        "conv_id", F.col("last.turns").alias("n_turns"), F.col("last.digest").alias("turns_sha256"), F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), F.col("last.chars").alias("formatted_chars"),
+    )
+
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, now = [], None
-        for batch in batches:
-            for r in batch.to_pylist():
-                if now is None or r["conv_id"] != now[0]:
-                    if now:
-                        out.append(now)
-                    now = [r["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, text in parse_turns(r["added"]):
-                    now[1] += 1
-                    now[2].update(f"{role}\n{text}\n".encode())
-                if r["loss_start"] is not None:
-                    reply = unescape(r["added"][r["loss_start"] : r["loss_end"]])
-                    now[3] += len(reply)
-                    now[4].update(reply.encode())
-                now[5] += len(r["added"])
-            if out:
-                yield rows(out)
-                out = []
-        if now:
-            yield rows([now])
-
-    def rows(found: list[list]) -> pa.RecordBatch:
-        columns = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in c] for c in zip(*found, strict=True)]
-        types = [pa.string() if k in (2, 4) else pa.int64() for k in range(6)]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [x.split()[0] for x in schema.split(", ")])
-
-    schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
-    return ordered.mapInArrow(read, schema)
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        convs, texts, starts, ends = (batch.column(c).to_pylist() for c in ("conv_id", "text", "loss_start", "loss_end"))
+        found = []
+        for k, (text, start, end) in enumerate(zip(texts, starts, ends, strict=True)):
+            reply = None if start is None else unescape(text[start:end])
+            # A text that the next one continues is parsed with that one.
+            if k + 1 < len(texts) and convs[k] == convs[k + 1] and len(text) < len(texts[k + 1]) and texts[k + 1].startswith(text):
+                found.append((None, None, reply, None))
+                continue
+            turns, digest = 0, hashlib.sha256()
+            for role, said in parse_turns(text):
+                digest.update(f"{role}\n{said}\n".encode())
+                turns += 1
+            found.append((turns, digest.hexdigest(), reply, len(text)))
+        columns = [pa.array([f[c] for f in found], t) for c, t in enumerate((pa.int64(), pa.string(), pa.string(), pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("example"), *columns], ["conv_id", "example", "turns", "digest", "reply", "chars"])

@@ -41,6 +41,16 @@ def test_examples_of_made_up_conversations(spark):
     assert describe_examples(reply_examples(turns.limit(0))).count() == 0
 
 
+def test_every_example_holds_its_context(spark):
+    examples = {(r.conv_id, r.example): r for r in reply_examples(spark.createDataFrame(ROWS, "conv_id int, turn int, role string, text string")).collect()}
+    # Turns after the last reply are a row of their own, with all turns before them.
+    for key, turns in {(1, 0): 3, (1, 1): 5, (1, 2): 6}.items():
+        assert list(parse_turns(examples[key].text)) == [(r[2], r[3] or "") for r in ROWS[:turns]]
+    last = examples[1, 1]
+    assert last.text[last.loss_end :] == "<|end|>" and last.loss_start == last.loss_end
+    assert examples[1, 2].loss_start is None
+
+
 def test_memory_follows_the_length_of_a_turn():
     # Made-up turns that consist of nothing but ordinary letters, escapes or control strings.
     for unit in ("a", "\\", "<|end|>", "<"):
