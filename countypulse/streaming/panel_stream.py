@@ -42,13 +42,15 @@ WEEK = ["year", "week"]
 ID_BUCKET = 1_000_000  # ids rise with creation time; copies share an id, hence a bucket
 
 
-def activity_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
-    """Fetched records as a stream over a folder of Parquet files, read oldest file first."""
-    return (
-        spark.readStream.schema(SCHEMAS["activity"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_path)
-    )
+def activity_stream(spark: SparkSession, source_path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Fetched records as a stream over a folder of Parquet files, read oldest file first.
+
+    Without ``files_per_batch``, all files that a run finds are one batch.
+    """
+    stream = spark.readStream.schema(SCHEMAS["activity"])
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(source_path)
 
 
 def _with_week(df: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def run_resident_stream(
     checkpoint_path: str,
     state_path: str,
     lateness_days: int = 60,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Process every available file and stop; rerunning resumes from the checkpoint."""
     stream = activity_stream(spark, source_path, files_per_batch)
@@ -187,7 +189,7 @@ def run_link_stream(
     seen_path: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Process every available file and stop; rerunning resumes from the checkpoint."""
     stream = activity_stream(spark, source_path, files_per_batch)
