@@ -67,19 +67,19 @@ def forecast_errors(rows: DataFrame, fits: DataFrame, models: dict[str, list[str
     return tested.groupBy("week", "model").agg(F.count("*").alias("counties"), F.sqrt(F.avg(error)).alias("rmse"))
 
 
-def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = cut_lineage(forecast_rows(forecast_panel_build(spark, data_dir)))
-    fits = spark.createDataFrame(fit_weekly(rows), COEFFICIENTS)
+def _backtest(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = cut_lineage(forecast_rows(panel))
+    fits = panel.sparkSession.createDataFrame(fit_weekly(rows), COEFFICIENTS)
     return fits, forecast_errors(rows, fits)
 
 
 def activity_forecast_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of each model in each week of 2020; lower is better."""
-    return _backtest(spark, data_dir)[1]
+    return _backtest(forecast_panel_build(spark, data_dir))[1]
 
 
 def write_forecast_gain(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the errors and, beside them, the coefficients per model and week."""
-    fits, errors = _backtest(spark, data_dir)
+    fits, errors = _backtest(forecast_panel_build(spark, data_dir))
     fits.write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     errors.write.mode("overwrite").parquet(f"{out_dir}/errors")
