@@ -122,6 +122,29 @@ def test_work_grows_with_the_group(spark, monkeypatch):
         assert rows[2000][step] < 6 * rows[500][step], (step, rows)
 
 
+def test_group_of_almost_similar_texts(spark, monkeypatch):
+    # Made-up copies of one text: most pairs share a band and are just too different, some are similar.
+    r = np.random.default_rng(3)
+    texts = []
+    for k in range(250):
+        changed = set(r.choice(np.arange(10, 190, 10), 3, replace=False).tolist())
+        texts.append(" ".join(f"new{k}x{i}" if i in changed else f"w{i}" for i in range(200)))
+    steps = Counter()
+
+    def counted(df, name):
+        out = stored(df, name)
+        steps[name] += out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10_000, raising=False)
+    rows = list(enumerate(texts))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == brute(rows)
+    # At most one pair for each text and band, although nearly all of the 31,125 pairs share one.
+    assert steps["pairs"] <= 250 * near_duplicates.BANDS
+
+
 def test_all_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()
     want = brute(sorted((d.doc_id, d.text) for d in docs))
